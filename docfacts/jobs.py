@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from docfacts.operators import classify, extract, quality, records
 from docfacts.operators.similarity import near_duplicates
-from docfacts.plans import analytics, ingest, reports
+from docfacts.plans import analytics, ingest, knowledge, reports
+from docfacts.session import scratch_dir
+from docfacts.streaming import ingest_stream, monitors
 from docfacts.sources import documents, requests
 from docfacts.sources.tables import Tables
 
@@ -359,3 +361,92 @@ def citation_check(spark: SparkSession, root: str) -> DataFrame:
     counts = documents.current_texts(t.filing_docs).select(
         "file_url", F.size(F.split("text", documents.FORM_FEED, -1)).alias("doc_pages"))
     return quality.citation_check(t.risk_mentions, counts)
+
+
+# Knowledge base
+
+def kb_select_pages(spark: SparkSession, root: str, page_type: str = "actors") -> DataFrame:
+    """Current stored pages of one page type."""
+    return knowledge.kb_select_pages(_t(spark, root).kb_pages, page_type)
+
+
+def kb_html_text(spark: SparkSession, root: str) -> DataFrame:
+    """Title and article text of every current page."""
+    return knowledge.kb_html_text(_t(spark, root).kb_pages)
+
+
+def kb_chunks(spark: SparkSession, root: str) -> DataFrame:
+    """Overlapping word windows of every current page's text."""
+    return knowledge.kb_chunks(_t(spark, root).kb_pages)
+
+
+def kb_embed(spark: SparkSession, root: str) -> DataFrame:
+    """Hashed bag-of-words vectors of every chunk."""
+    return knowledge.kb_embed(_t(spark, root).kb_pages)
+
+
+def kb_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Birth date, highlights and event years of every current page."""
+    return knowledge.kb_facts(_t(spark, root).kb_pages)
+
+
+def kb_links(spark: SparkSession, root: str) -> DataFrame:
+    """Resolved outgoing links of every current page."""
+    return knowledge.kb_links(_t(spark, root).kb_pages)
+
+
+def kb_crawl_reach(spark: SparkSession, root: str, page_type: str = "actors", max_depth: int = 3) -> DataFrame:
+    """Pages reachable within a few link hops from the pages of one type."""
+    return knowledge.kb_crawl_reach(_t(spark, root).kb_pages, page_type, max_depth)
+
+
+def kb_search(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Exact top-k chunks for every stored question."""
+    t = _t(spark, root)
+    return knowledge.kb_search(t.kb_pages, t.kb_questions, k)
+
+
+def kb_search_approx(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Approximate top-k chunks for every stored question."""
+    t = _t(spark, root)
+    return knowledge.kb_search_approx(t.kb_pages, t.kb_questions, k)
+
+
+def kb_build(spark: SparkSession, root: str, page_type: str = "actors", location: str | None = None) -> DataFrame:
+    """Build and store the knowledge base of one page type; returns the stored chunk index.
+
+    Without ``location`` the index goes to a new folder below the session's
+    checkpoint folder.
+    """
+    location = location or scratch_dir(spark, "knowledge-base")
+    return knowledge.build_knowledge_base(spark, _t(spark, root).kb_pages, location, page_type)
+
+
+# Streaming
+
+def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest the request table as a stream to completion; returns the filings table it wrote."""
+    work = scratch_dir(spark, "stream-ingest")
+    t = _t(spark, root)
+    q = ingest_stream.start_ingest_stream(spark, root, t.filing_docs, t.page_labels, t.extract_payloads,
+                                          f"{work}/tables", f"{work}/checkpoint", file_glob="filing_requests.parquet")
+    q.awaitTermination()
+    return ingest_stream.stored_filings(spark, f"{work}/tables")
+
+
+def request_rate_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Requests and distinct URLs per hour and channel, kept by a streaming monitor."""
+    work = scratch_dir(spark, "request-rates")
+    q = monitors.start_request_rate_stream(spark, root, f"{work}/out", f"{work}/checkpoint",
+                                           file_glob="filing_requests.parquet")
+    q.awaitTermination()
+    return monitors.request_rates(spark, f"{work}/out")
+
+
+def stream_risk_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """The category distribution kept current by a streaming aggregation over mention rows."""
+    work = scratch_dir(spark, "risk-distribution-stream")
+    q = monitors.start_risk_distribution_stream(spark, root, f"{work}/out", f"{work}/checkpoint",
+                                                file_glob="risk_mentions.parquet")
+    q.awaitTermination()
+    return monitors.risk_distribution_current(spark, f"{work}/out")

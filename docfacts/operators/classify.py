@@ -83,8 +83,9 @@ def classify_column(tokstr, classes: list[tuple[str, list[str]]]):
 def page_classify(pages: DataFrame, specs: DataFrame) -> DataFrame:
     """One row per matching (file_url, page_no, page_class); pages matching nothing give no row."""
     classes = compile_classes(specs)
-    return pages.select("file_url", "page_no", F.explode(
-        classify_column(token_string("page_text"), classes)).alias("page_class"))
+    tokenized = pages.select("file_url", "page_no", token_string("page_text").alias("_tok"))
+    return tokenized.select("file_url", "page_no", F.explode(
+        classify_column(F.col("_tok"), classes)).alias("page_class"))
 
 
 def classify_agreement(pages: DataFrame, specs: DataFrame, labels: DataFrame, page_class: str = RISK_CLASS) -> DataFrame:
