@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docfacts.operators import classify, extract, quality, records
+from docfacts.operators import backends, classify, extract, learned, quality, records
 from docfacts.operators.similarity import near_duplicates
 from docfacts.plans import analytics, ingest, knowledge, reports
 from docfacts.session import scratch_dir
@@ -450,3 +450,29 @@ def stream_risk_distribution(spark: SparkSession, root: str) -> DataFrame:
                                                 file_glob="risk_mentions.parquet")
     q.awaitTermination()
     return monitors.risk_distribution_current(spark, f"{work}/out")
+
+
+# Learned classifiers and user code
+
+def page_classify_learned(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Every page scored by a classifier trained on the service's risk-factor labels."""
+    t = _t(spark, root)
+    model_path = model_path or scratch_dir(spark, "models/page-classifier")
+    scores, metrics = learned.page_classify_learned(documents.doc_pages(t.filing_docs), t.page_labels, model_path)
+    print(f"page classifier held out: precision={metrics.precision:.3f} recall={metrics.recall:.3f} "
+          f"f1={metrics.f1:.3f} pages={metrics.held_out}")
+    return scores
+
+
+def risk_category_learned(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Predicted canonical categories for mentions without one."""
+    model_path = model_path or scratch_dir(spark, "models/category-classifier")
+    pred, accuracy = learned.risk_category_learned(_t(spark, root).risk_mentions, model_path)
+    print(f"category classifier held-out accuracy={accuracy:.3f}")
+    return pred
+
+
+def map_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The default document backend applied to every fetched document, with per-row errors."""
+    docs = _t(spark, root).filing_docs.select("doc_id", "file_url", "content")
+    return backends.map_documents(docs, backends.TextStatsBackend, backends.TextStatsBackend.schema)

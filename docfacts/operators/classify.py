@@ -103,3 +103,54 @@ def classify_agreement(pages: DataFrame, specs: DataFrame, labels: DataFrame, pa
         F.count_if(F.col("_rule").isNull() & F.col("_service").isNotNull()).alias("service_only"))
     return urls.join(counts, "file_url", "left").select(
         "file_url", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("both", "rule_only", "service_only")])
+
+
+# DuckDB statements of what the classification queries return, over views named after the tables.
+
+_CLASS_PAGES_CTE = """class_pages AS (
+  SELECT DISTINCT file_url, page_class, page_no FROM (
+    SELECT file_url, e.page_class AS page_class, unnest(e.page_numbers) AS page_no FROM (
+      SELECT file_url, unnest(page_classes) AS e FROM (
+        SELECT *, row_number() OVER (PARTITION BY file_url ORDER BY classified_at DESC, parse_id DESC) AS rn
+        FROM page_labels WHERE error IS NULL) l WHERE rn = 1) x) y
+  WHERE page_class IS NOT NULL AND page_no IS NOT NULL)"""
+
+CLASS_PAGES_SQL = f"WITH {_CLASS_PAGES_CTE} SELECT file_url, page_class, page_no FROM class_pages"
+
+PAGE_RANGES_SQL = f"""
+WITH {_CLASS_PAGES_CTE}
+SELECT file_url, array_to_string(list_sort(list(page_no)), ',') AS page_list, CAST(COUNT(*) AS INT) AS pages
+FROM class_pages WHERE page_class = 'risk_factors' GROUP BY file_url
+"""
+
+DOCS_WITH_CLASS_SQL = f"""
+WITH {_CLASS_PAGES_CTE}
+SELECT DISTINCT file_url,
+       file_url IN (SELECT file_url FROM class_pages WHERE page_class = 'risk_factors') AS has_class
+FROM page_labels WHERE error IS NULL
+"""
+
+_DOC_PAGES_CTE = """doc_pages AS (
+  SELECT file_url, CAST(i AS INT) AS page_no, parts[i] AS page_text FROM (
+    SELECT file_url, string_split(try(decode(content)), chr(12)) AS parts FROM (
+      SELECT *, row_number() OVER (PARTITION BY file_url ORDER BY fetched_at DESC, doc_id DESC) AS rn
+      FROM filing_docs) l
+    WHERE rn = 1 AND octet_length(content) > 0 AND try(decode(content)) IS NOT NULL) t,
+  range(1, len(parts) + 1) r(i))"""
+
+PAGE_RESTRICT_SQL = f"""
+WITH {_CLASS_PAGES_CTE}, {_DOC_PAGES_CTE}
+SELECT p.file_url, p.page_no, p.page_text FROM doc_pages p
+JOIN class_pages c ON c.file_url = p.file_url AND c.page_no = p.page_no AND c.page_class = 'risk_factors'
+"""
+
+PAGE_CLASSIFY_SQL = f"""
+WITH {_DOC_PAGES_CTE},
+tok AS (SELECT file_url, page_no,
+               ' ' || array_to_string(regexp_extract_all(lower(page_text), '\\p{{L}}+'), ' ') || ' ' AS t FROM doc_pages),
+terms AS (SELECT class_name, ' ' || array_to_string(regexp_extract_all(lower(term), '\\p{{L}}+'), ' ') || ' ' AS k
+          FROM (SELECT class_name, unnest(terms) AS term FROM page_class_specs) s
+          WHERE len(regexp_extract_all(lower(term), '\\p{{L}}+')) > 0)
+SELECT DISTINCT tok.file_url, tok.page_no, terms.class_name AS page_class
+FROM tok JOIN terms ON contains(tok.t, terms.k)
+"""

@@ -137,3 +137,65 @@ def flatten_mentions(records: DataFrame) -> DataFrame:
     ).select("file_url", (F.col("_pos") + 1).cast("int").alias("mention_no"),
              "company_name", "ticker", "fiscal_year", "fiscal_quarter", "source_file",
              *[F.col("_m")[n].alias(n) for n in MENTION_FIELDS])
+
+
+# DuckDB statements of what the payload queries return, over views named after the tables.
+
+SKIP_EMPTY_RESULTS_SQL = """
+SELECT parse_id, file_url, CAST(len(results) AS INT) AS entries FROM extract_payloads WHERE len(results) > 0
+"""
+
+SOURCE_FILE_SQL = """
+SELECT DISTINCT file_url, regexp_extract(file_url, '([^/]*)$', 1) AS source_file FROM extract_payloads
+"""
+
+PAYLOAD_FIRST_RECORD_SQL = """
+WITH p AS (SELECT parse_id, file_url, results[1] AS j, try(json_type(results[1])) AS t
+           FROM extract_payloads WHERE len(results) > 0)
+SELECT parse_id, file_url,
+       CASE WHEN t = 'OBJECT' THEN 'object'
+            WHEN t = 'ARRAY' AND json_type(j, '$[0]') = 'OBJECT' THEN 'list' ELSE 'not_a_record' END AS shape,
+       CASE WHEN t = 'ARRAY' THEN CAST(json_array_length(j) AS INT) END AS list_size
+FROM p
+"""
+
+
+def _text_sql(name: str) -> str:
+    return (f"CASE json_type(rec, '$.{name}') WHEN 'VARCHAR' THEN json_extract_string(rec, '$.{name}') "
+            f"WHEN 'BIGINT' THEN CAST(json_extract(rec, '$.{name}') AS VARCHAR) "
+            f"WHEN 'UBIGINT' THEN CAST(json_extract(rec, '$.{name}') AS VARCHAR) "
+            f"WHEN 'DOUBLE' THEN CAST(json_extract(rec, '$.{name}') AS VARCHAR) "
+            f"WHEN 'BOOLEAN' THEN CAST(json_extract(rec, '$.{name}') AS VARCHAR) END")
+
+
+def _flag_sql(name: str) -> str:
+    return f"CASE WHEN json_type(rec, '$.{name}') = 'BOOLEAN' THEN CAST(json_extract(rec, '$.{name}') AS BOOLEAN) END"
+
+
+_COUNT_SQL = ("CASE WHEN json_type(rec, '$.num_ai_risk_mentions') IN ('BIGINT', 'UBIGINT') "
+              "THEN TRY_CAST(CAST(json_extract(rec, '$.num_ai_risk_mentions') AS VARCHAR) AS INTEGER) "
+              "WHEN json_type(rec, '$.num_ai_risk_mentions') = 'VARCHAR' "
+              "AND regexp_full_match(json_extract_string(rec, '$.num_ai_risk_mentions'), '[0-9]+') "
+              "THEN TRY_CAST(json_extract_string(rec, '$.num_ai_risk_mentions') AS INTEGER) END")
+
+_MENTION_COUNT_SQL = ("CASE WHEN json_type(rec, '$.ai_risk_mentions') = 'ARRAY' THEN CAST(len(list_filter("
+                      "CAST(json_extract(rec, '$.ai_risk_mentions') AS JSON[]), lambda x: json_type(x) = 'OBJECT')) AS INT) "
+                      "ELSE 0 END")
+
+RECORD_CONFORM_SQL = f"""
+WITH p AS (SELECT parse_id, file_url, results[1] AS j, try(json_type(results[1])) AS t
+           FROM extract_payloads WHERE len(results) > 0),
+r AS (SELECT parse_id, file_url,
+             CASE WHEN t = 'OBJECT' THEN CAST(j AS JSON)
+                  WHEN t = 'ARRAY' AND json_type(j, '$[0]') = 'OBJECT' THEN json_extract(j, '$[0]') END AS rec FROM p),
+f AS (SELECT parse_id, file_url, rec IS NOT NULL AS has,
+             {", ".join(f"{_text_sql(n)} AS {n}" for n in TEXT_FIELDS)},
+             {_flag_sql("ai_risk_mentioned")} AS ai_risk_mentioned,
+             CASE WHEN rec IS NOT NULL THEN coalesce({_COUNT_SQL}, 0) END AS num_ai_risk_mentions,
+             {", ".join(f"CASE WHEN rec IS NOT NULL THEN coalesce({_flag_sql(n)}, false) END AS {n}" for n in FLAG_FIELDS)},
+             {_MENTION_COUNT_SQL} AS mention_count FROM r),
+v AS (SELECT *, CASE WHEN has THEN list_filter([{", ".join(f"CASE WHEN {n} IS NULL THEN '{n}' END" for n in REQUIRED_FIELDS)}],
+                                                lambda x: x IS NOT NULL)
+                     ELSE ['not_a_record'] END AS violations FROM f)
+SELECT parse_id, file_url, len(violations) = 0 AS valid, violations, {", ".join(RECORD_COLUMNS)}, mention_count FROM v
+"""

@@ -110,3 +110,42 @@ def doc_refetch_changes(docs: DataFrame) -> DataFrame:
         "file_url", "fetches", F.col("_first.doc_id").alias("first_doc_id"),
         F.col("_last.doc_id").alias("last_doc_id"),
         (~F.col("_first.digest").eqNullSafe(F.col("_last.digest"))).alias("changed"))
+
+
+# DuckDB statements of what the document queries return, over views named after the tables.
+
+_LATEST_DOC_SQL = """(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY file_url
+  ORDER BY fetched_at DESC, doc_id DESC) AS rn FROM filing_docs) t WHERE rn = 1)"""
+
+DOC_LATEST_SQL = """
+SELECT file_url, doc_id, fetched_at, fetches FROM (
+  SELECT file_url, doc_id, fetched_at, COUNT(*) OVER (PARTITION BY file_url) AS fetches,
+         row_number() OVER (PARTITION BY file_url ORDER BY fetched_at DESC, doc_id DESC) AS rn FROM filing_docs) t
+WHERE rn = 1
+"""
+
+DOC_LOAD_SQL = """
+SELECT doc_id, file_url,
+       CASE WHEN content IS NULL OR octet_length(content) = 0 OR try(decode(content)) IS NULL THEN 'failed'
+            ELSE 'ok' END AS status,
+       CASE WHEN content IS NULL THEN 'no_content' WHEN octet_length(content) = 0 THEN 'empty'
+            WHEN try(decode(content)) IS NULL THEN 'invalid_utf8' END AS reason,
+       CASE WHEN octet_length(content) > 0 THEN try(decode(content)) END AS text
+FROM filing_docs
+"""
+
+DOC_PAGES_SQL = f"""
+WITH t AS (SELECT file_url, string_split(try(decode(content)), chr(12)) AS parts FROM {_LATEST_DOC_SQL} l
+           WHERE octet_length(content) > 0 AND try(decode(content)) IS NOT NULL)
+SELECT file_url, CAST(i AS INT) AS page_no, parts[i] AS page_text FROM t, range(1, len(parts) + 1) r(i)
+"""
+
+DOC_REFETCH_CHANGES_SQL = """
+WITH o AS (SELECT *, COUNT(*) OVER (PARTITION BY file_url) AS fetches,
+                  row_number() OVER (PARTITION BY file_url ORDER BY fetched_at ASC, doc_id ASC) AS f,
+                  row_number() OVER (PARTITION BY file_url ORDER BY fetched_at DESC, doc_id DESC) AS l
+           FROM filing_docs)
+SELECT a.file_url, a.fetches, a.doc_id AS first_doc_id, b.doc_id AS last_doc_id,
+       a.content IS DISTINCT FROM b.content AS changed
+FROM o a JOIN o b ON a.file_url = b.file_url AND a.f = 1 AND b.l = 1 WHERE a.fetches >= 2
+"""

@@ -62,3 +62,34 @@ def request_backlog(requests: DataFrame, docs: DataFrame, labels: DataFrame, pay
              .when(F.col("_extracted").isNull(), "not_extracted"))
     return (joined.select("file_url", stage.alias("stage"), "first_submitted_at", "requests")
             .filter(F.col("stage").isNotNull()))
+
+
+# DuckDB statements of what the request queries return, over views named after the tables.
+
+_URL_SQL = "NULLIF(regexp_replace(file_url, '^[\\t\\n\\v\\f\\r ]+|[\\t\\n\\v\\f\\r ]+$', '', 'g'), '')"
+
+DOC_MANIFEST_SQL = f"""
+SELECT request_id, batch_id, u AS file_url, submitted_at
+FROM (SELECT *, {_URL_SQL} AS u FROM filing_requests) t WHERE u IS NOT NULL
+"""
+
+MANIFEST_DEDUP_SQL = f"""
+SELECT u AS file_url, MIN(request_id) AS first_request_id, COUNT(*) AS requests
+FROM (SELECT *, {_URL_SQL} AS u FROM filing_requests) t WHERE u IS NOT NULL GROUP BY u
+"""
+
+REPEAT_REQUESTS_SQL = f"""
+SELECT u AS file_url, COUNT(*) AS requests, COUNT(DISTINCT batch_id) AS batches,
+       MIN(submitted_at) AS first_submitted_at, MAX(submitted_at) AS last_submitted_at
+FROM (SELECT *, {_URL_SQL} AS u FROM filing_requests) t WHERE u IS NOT NULL GROUP BY u HAVING COUNT(*) >= 2
+"""
+
+REQUEST_BACKLOG_SQL = f"""
+WITH r AS (SELECT u AS file_url, MIN(submitted_at) AS first_submitted_at, COUNT(*) AS requests
+           FROM (SELECT *, {_URL_SQL} AS u FROM filing_requests) t WHERE u IS NOT NULL GROUP BY u),
+s AS (SELECT file_url, first_submitted_at, requests,
+        CASE WHEN file_url NOT IN (SELECT file_url FROM filing_docs) THEN 'not_fetched'
+             WHEN file_url NOT IN (SELECT file_url FROM page_labels) THEN 'not_classified'
+             WHEN file_url NOT IN (SELECT file_url FROM extract_payloads) THEN 'not_extracted' END AS stage FROM r)
+SELECT file_url, stage, first_submitted_at, requests FROM s WHERE stage IS NOT NULL
+"""
