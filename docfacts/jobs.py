@@ -476,3 +476,9 @@ def map_documents(spark: SparkSession, root: str) -> DataFrame:
     """The default document backend applied to every fetched document, with per-row errors."""
     docs = _t(spark, root).filing_docs.select("doc_id", "file_url", "content")
     return backends.map_documents(docs, backends.TextStatsBackend, backends.TextStatsBackend.schema)
+
+
+def ingest_filings_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Filing rows of an ingestion that classifies and extracts with the built-in rules."""
+    t = _t(spark, root)
+    return ingest.ingest_filings_rules(t.filing_requests, t.filing_docs, t.page_class_specs, t.risk_lexicon)

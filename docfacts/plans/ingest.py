@@ -163,3 +163,40 @@ def ingest_latency_quantiles(requests: DataFrame, payloads: DataFrame, accuracy:
     q = F.percentile_approx("hours", [0.5, 0.9, 0.99], accuracy)
     return lat.groupBy("month").agg(F.count(F.lit(1)).alias("urls"), q.alias("_q")).select(
         "month", "urls", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
+
+
+def rule_outcomes(requests: DataFrame, docs: DataFrame, specs: DataFrame, lexicon: DataFrame,
+                  page_class: str = RISK_CLASS) -> DataFrame:
+    """Ingestion with the built-in rules in place of the services, one outcome per requested URL.
+
+    Pages are classified by the term classifier and records are extracted
+    from the risk pages by the rule extractor. Outcomes: ``failed`` (no
+    usable fetch), ``no_pages`` (no risk page found) or ``written``.
+    """
+    from docfacts.operators.classify import page_classify
+    from docfacts.operators.extract import extract_filing
+    from docfacts.sources.documents import split_pages
+
+    urls = requested_urls(requests)
+    wanted = docs.join(urls, "file_url", "left_semi")
+    fetch = latest_fetch_state(wanted)
+    texts = (wanted.select("doc_id", "file_url", "content")
+             .join(fetch.filter(F.col("problem").isNull()).select("doc_id"), "doc_id", "left_semi")
+             .select("file_url", F.col("content").cast("string").alias("text")))
+    pages = split_pages(texts)
+    risky = page_classify(pages, specs).filter(F.col("page_class") == page_class).select("file_url", "page_no")
+    selected = pages.join(risky, ["file_url", "page_no"], "left_semi")
+    records = extract_filing(pages, selected, specs, lexicon)
+    status = (F.when(F.col("doc_id").isNull() | F.col("problem").isNotNull(), "failed")
+              .when(F.col("_rec").isNull(), "no_pages").otherwise("written"))
+    joined = (urls.join(fetch, "file_url", "left")
+              .join(records.withColumn("_rec", F.lit(True)), "file_url", "left"))
+    return joined.select(
+        "file_url", status.alias("status"),
+        F.when(status == "written", F.size("mentions")).otherwise(0).cast("long").alias("mention_rows"),
+        basename("file_url").alias("source_file"), *RECORD_COLUMNS, "ai_risk_mentions", "mentions")
+
+
+def ingest_filings_rules(requests: DataFrame, docs: DataFrame, specs: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Filing rows of a rule-based ingestion: documents classified and extracted by the built-in rules."""
+    return rule_outcomes(requests, docs, specs, lexicon).filter(F.col("status") == "written").select(*FILING_COLUMNS)
