@@ -200,3 +200,48 @@ def rule_outcomes(requests: DataFrame, docs: DataFrame, specs: DataFrame, lexico
 def ingest_filings_rules(requests: DataFrame, docs: DataFrame, specs: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Filing rows of a rule-based ingestion: documents classified and extracted by the built-in rules."""
     return rule_outcomes(requests, docs, specs, lexicon).filter(F.col("status") == "written").select(*FILING_COLUMNS)
+
+
+def run_ingestion(spark, requests: DataFrame, docs: DataFrame, labels: DataFrame, payloads: DataFrame,
+                  location: str, skip_existing: bool = False, run_id: str | None = None) -> DataFrame:
+    """Ingest a batch into the store at ``location`` and return the per-URL status table.
+
+    The costly pass (classification answers, payload parsing and conforming)
+    runs once: its per-URL outcomes are staged as Parquet, and the filings,
+    mentions, rejects and status tables are all derived from the staged rows.
+    With ``skip_existing`` URLs already stored are skipped and nothing is
+    written for them, so a rerun adds nothing.
+    """
+    import uuid
+
+    from docfacts.plans.store import FilingStore
+
+    store = FilingStore(spark, location)
+    store.ensure_tables()
+    run_id = run_id or uuid.uuid4().hex
+    stored = store.filings() if skip_existing else None
+    staged_path = f"{store.location}/_staging/{run_id}"
+    url_outcomes(requests, docs, labels, payloads, stored=stored).write.mode("overwrite").parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
+    written = written_records(staged)
+    store.append(run_id=run_id,
+                 ai_risk_filings=written,
+                 ai_risks=flatten_mentions(written),
+                 ingest_rejects=staged.filter(~F.col("status").isin("written", "skipped")),
+                 ingest_status=staged)
+    return staged.select("file_url", "status", "mention_rows")
+
+
+def merge_filings(spark, new_filings: DataFrame, new_mentions: DataFrame, location: str) -> int:
+    """Merge a batch into the store: URLs in the batch lose all stored filing and mention rows, and the
+    batch's rows are added once. Both tables switch together; rerunning the merge changes nothing."""
+    from docfacts.plans.store import FilingStore
+
+    store = FilingStore(spark, location)
+    store.ensure_tables()
+    urls = new_filings.select("file_url").distinct()
+    filings = store.filings().join(urls, "file_url", "left_anti").unionByName(
+        new_filings.select(*FILING_COLUMNS).withColumn("loaded_at", F.current_timestamp()))
+    mentions = store.mentions().join(urls, "file_url", "left_anti").unionByName(
+        new_mentions.select(*store.mentions().columns))
+    return store.rewrite(ai_risk_filings=filings, ai_risks=mentions)
