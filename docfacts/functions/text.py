@@ -71,10 +71,13 @@ def tokens(c: str | Column) -> Column:
 def token_string(c: str | Column) -> Column:
     """Tokens joined by single spaces and padded with one space on each side.
 
-    A term matches a text exactly when the term's own token string occurs in
+    Replacing every run of non-letters by one space gives the same string as
+    joining the letter runs, in one pass and without building an array. A
+    term matches a text exactly when the term's own token string occurs in
     the text's token string, because both are bounded by spaces.
     """
-    return F.concat(F.lit(" "), F.array_join(tokens(c), " "), F.lit(" "))
+    joined = F.trim(F.regexp_replace(F.lower(col(c)), r"\P{L}+", " "))
+    return F.concat(F.lit(" "), joined, F.lit(" "))
 
 
 def any_term(tokstr: Column, keys: list[str]) -> Column:

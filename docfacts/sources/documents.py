@@ -82,10 +82,24 @@ def current_texts(docs: DataFrame) -> DataFrame:
             .select("file_url", F.col("content").cast("string").alias("text")))
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition ``df`` on ``keys`` when it has fewer partitions than the session has cores.
+
+    Page-level work (tokenizing, classifying, extracting) is CPU-bound. A
+    large input already arrives in many file splits; a small one stored as a
+    single row group would otherwise run in one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
 def split_pages(texts: DataFrame) -> DataFrame:
     """Split texts at every form feed: n form feeds give n+1 pages numbered from 1, untrimmed."""
-    return texts.select("file_url", F.posexplode(F.split("text", FORM_FEED, -1)).alias("_pos", "page_text")).select(
+    pages = texts.select("file_url", F.posexplode(F.split("text", FORM_FEED, -1)).alias("_pos", "page_text")).select(
         "file_url", (F.col("_pos") + 1).cast("int").alias("page_no"), "page_text")
+    return spread(pages, "file_url", "page_no")
 
 
 def doc_pages(docs: DataFrame) -> DataFrame:
