@@ -6,7 +6,7 @@ code generation with no Python in the loop.
 
 from __future__ import annotations
 
-from functools import reduce
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,11 +81,15 @@ def token_string(c: str | Column) -> Column:
 
 
 def any_term(tokstr: Column, keys: list[str]) -> Column:
-    """True when any of the token-string keys occurs in ``tokstr``."""
-    keys = [k for k in keys if k.strip()]
-    if not keys:
+    """True when any of the token-string keys occurs in ``tokstr``.
+
+    One regular expression over the token string, so the token string is
+    referenced once even when the optimizer inlines it into a filter.
+    """
+    words = sorted({k.strip() for k in keys if k.strip()})
+    if not words:
         return F.lit(False)
-    return reduce(lambda a, b: a | b, [F.instr(tokstr, k) > 0 for k in keys])
+    return tokstr.rlike(" (?:" + "|".join(re.escape(w) for w in words) + ") ")
 
 
 def first_matching_value(tokstr: Column, ordered: list[tuple[str, str]]) -> Column:

@@ -116,8 +116,12 @@ def extract_mentions(spark: SparkSession, root: str) -> DataFrame:
 def extract_filing(spark: SparkSession, root: str) -> DataFrame:
     """Whole filing records from the selected pages, by the built-in rules."""
     t = _t(spark, root)
-    pages, selected = _selected_pages(t)
-    return extract.extract_filing(pages, selected, t.page_class_specs, t.risk_lexicon).drop("mentions")
+    pages = documents.doc_pages(t.filing_docs)
+    risk = classify.class_pages(t.page_labels).filter(F.col("page_class") == classify.RISK_CLASS).select(
+        "file_url", "page_no", F.lit(True).alias("selected"))
+    flagged = pages.join(risk, ["file_url", "page_no"], "left").withColumn(
+        "selected", F.coalesce("selected", F.lit(False)))
+    return extract.extract_filing(flagged, t.page_class_specs, t.risk_lexicon).drop("mentions")
 
 
 # Extraction payloads

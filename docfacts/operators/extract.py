@@ -83,31 +83,39 @@ def _nonempty(c: Column) -> Column:
     return F.when(c != "", c)
 
 
-def extract_filing(pages: DataFrame, selected: DataFrame, specs: DataFrame, lexicon: DataFrame,
-                   header_pages: tuple[int, ...] = (1,), page_class: str = RISK_CLASS) -> DataFrame:
+def extract_filing(pages: DataFrame, specs: DataFrame, lexicon: DataFrame, header_pages: tuple[int, ...] = (1,),
+                   page_class: str = RISK_CLASS) -> DataFrame:
     """Whole filing records from rules: identity fields, flags, count and ordered mentions.
 
-    ``pages`` are all pages of the current documents (for the header pages),
-    ``selected`` the pages chosen for extraction. Work is per page; only the
-    small extracted structs are regrouped per document.
+    ``pages`` are all pages of the current documents with a boolean column
+    ``selected`` marking the pages chosen for extraction. Documents without
+    a selected page give no record. One aggregation over the pages collects
+    the cover-page fields, running header and flag words; a second collects
+    the mentions of the selected pages. Only small structs are regrouped per
+    document, and both aggregates are partitioned on ``file_url`` for the
+    final join.
     """
-    mentions = extract_mentions(selected, specs, lexicon, page_class)
+    sel = F.col("selected")
+    cover = _cover_fields(F.col("page_text"))
+    is_header = F.col("page_no").isin(list(header_pages))
+    running = F.regexp_extract("page_text", r"^([^|\r\n]+?)\s*\|\s*Form\s", 1)
+    tok = token_string("page_text")
+    per_page = pages.select(
+        "file_url", sel.alias("_sel"),
+        *[F.when(is_header, _nonempty(v)).alias(k) for k, v in cover.items()],
+        F.when(sel, _nonempty(running)).alias("_running"),
+        F.when(sel, tok).alias("_tok"))
+    docs = per_page.groupBy("file_url").agg(
+        F.bool_or("_sel").alias("_any"),
+        *[F.max(k).alias(k) for k in cover],
+        F.min("_running").alias("running_company"),
+        F.bool_or(F.instr("_tok", " strategy ") > 0).alias("_strategy"),
+        F.bool_or((F.instr("_tok", " investment ") > 0) | (F.instr("_tok", " investments ") > 0)).alias("_invest"),
+    ).filter("_any")
+    mentions = extract_mentions(pages.filter(sel), specs, lexicon, page_class)
     per_doc_mentions = mentions.groupBy("file_url").agg(
         F.array_sort(F.collect_list(F.struct("page_no", "sentence_no", *MENTION_FIELDS))).alias("_m"))
-    header_rows = pages.filter(F.col("page_no").isin(list(header_pages))).select(
-        "file_url", *[v.alias(k) for k, v in _cover_fields(F.col("page_text")).items()])
-    headers = header_rows.groupBy("file_url").agg(*[F.max(_nonempty(F.col(k))).alias(k) for k in
-                                                    ("cover_company", "ticker", "filing_type", "filing_date",
-                                                     "fiscal_year", "fiscal_quarter")])
-    running = selected.select("file_url", F.regexp_extract(
-        "page_text", r"^([^|\r\n]+?)\s*\|\s*Form\s", 1).alias("running_company")).groupBy("file_url").agg(
-        F.min(_nonempty(F.col("running_company"))).alias("running_company"))
-    words = (selected.select("file_url", token_string("page_text").alias("_t")).groupBy("file_url").agg(
-        F.bool_or(F.instr("_t", " strategy ") > 0).alias("_strategy"),
-        F.bool_or((F.instr("_t", " investment ") > 0) | (F.instr("_t", " investments ") > 0)).alias("_invest")))
-    docs = selected.select("file_url").distinct()
-    joined = (docs.join(headers, "file_url", "left").join(running, "file_url", "left")
-              .join(per_doc_mentions, "file_url", "left").join(words, "file_url", "left"))
+    joined = docs.join(per_doc_mentions, "file_url", "left")
     m = F.transform(F.coalesce("_m", F.array()), lambda x: F.struct(*[x[n].alias(n) for n in MENTION_FIELDS]))
     cats = F.transform(m, lambda x: x["risk_category"])
     return joined.select(

@@ -173,9 +173,10 @@ def rule_outcomes(requests: DataFrame, docs: DataFrame, specs: DataFrame, lexico
     from the risk pages by the rule extractor. Outcomes: ``failed`` (no
     usable fetch), ``no_pages`` (no risk page found) or ``written``.
     """
-    from docfacts.operators.classify import page_classify
+    from docfacts.functions.text import any_term, token_string
+    from docfacts.operators.classify import compile_classes
     from docfacts.operators.extract import extract_filing
-    from docfacts.sources.documents import split_pages
+    from docfacts.sources.documents import scan_partitions, split_pages
 
     urls = requested_urls(requests)
     wanted = docs.join(urls, "file_url", "left_semi")
@@ -183,10 +184,9 @@ def rule_outcomes(requests: DataFrame, docs: DataFrame, specs: DataFrame, lexico
     texts = (wanted.select("doc_id", "file_url", "content")
              .join(fetch.filter(F.col("problem").isNull()).select("doc_id"), "doc_id", "left_semi")
              .select("file_url", F.col("content").cast("string").alias("text")))
-    pages = split_pages(texts)
-    risky = page_classify(pages, specs).filter(F.col("page_class") == page_class).select("file_url", "page_no")
-    selected = pages.join(risky, ["file_url", "page_no"], "left_semi")
-    records = extract_filing(pages, selected, specs, lexicon)
+    keys = dict(compile_classes(specs)).get(page_class, [])
+    pages = split_pages(texts, scan_partitions(docs)).withColumn("selected", any_term(token_string("page_text"), keys))
+    records = extract_filing(pages, specs, lexicon)
     status = (F.when(F.col("doc_id").isNull() | F.col("problem").isNotNull(), "failed")
               .when(F.col("_rec").isNull(), "no_pages").otherwise("written"))
     joined = (urls.join(fetch, "file_url", "left")

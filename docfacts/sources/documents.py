@@ -82,29 +82,30 @@ def current_texts(docs: DataFrame) -> DataFrame:
             .select("file_url", F.col("content").cast("string").alias("text")))
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition ``df`` on ``keys`` when it has fewer partitions than the session has cores.
+def scan_partitions(df: DataFrame) -> int:
+    """Partitions of a plain table scan (planning only; call it on the table, not on a shuffled plan)."""
+    return df.rdd.getNumPartitions()
 
-    Page-level work (tokenizing, classifying, extracting) is CPU-bound. A
-    large input already arrives in many file splits; a small one stored as a
-    single row group would otherwise run in one task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys)
 
+def split_pages(texts: DataFrame, source_partitions: int | None = None) -> DataFrame:
+    """Split texts at every form feed: n form feeds give n+1 pages numbered from 1, untrimmed.
 
-def split_pages(texts: DataFrame) -> DataFrame:
-    """Split texts at every form feed: n form feeds give n+1 pages numbered from 1, untrimmed."""
-    pages = texts.select("file_url", F.posexplode(F.split("text", FORM_FEED, -1)).alias("_pos", "page_text")).select(
+    Page-level work (tokenizing, classifying, extracting) is CPU-bound. A
+    large input arrives in many file splits and is left as it is; when the
+    documents' scan has fewer partitions than the session has cores (a small
+    table stored as one row group), the texts are hash-partitioned on their
+    URL before splitting, so every core takes a share of the page work.
+    """
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    if source_partitions is not None and source_partitions < cores:
+        texts = texts.repartition(cores, "file_url")
+    return texts.select("file_url", F.posexplode(F.split("text", FORM_FEED, -1)).alias("_pos", "page_text")).select(
         "file_url", (F.col("_pos") + 1).cast("int").alias("page_no"), "page_text")
-    return spread(pages, "file_url", "page_no")
 
 
 def doc_pages(docs: DataFrame) -> DataFrame:
-    """One row per page of each URL's current, usable fetch."""
-    return split_pages(current_texts(docs))
+    """One row per page of each URL's current, usable fetch (``docs`` is the fetched-documents table)."""
+    return split_pages(current_texts(docs), scan_partitions(docs))
 
 
 def doc_refetch_changes(docs: DataFrame) -> DataFrame:
