@@ -463,8 +463,8 @@ def page_classify_learned(spark: SparkSession, root: str, model_path: str | None
     t = _t(spark, root)
     model_path = model_path or scratch_dir(spark, "models/page-classifier")
     scores, metrics = learned.page_classify_learned(documents.doc_pages(t.filing_docs), t.page_labels, model_path)
-    print(f"page classifier held out: precision={metrics.precision:.3f} recall={metrics.recall:.3f} "
-          f"f1={metrics.f1:.3f} pages={metrics.held_out}")
+    learned.record_metrics(spark, f"{model_path}_metrics", precision=metrics.precision, recall=metrics.recall,
+                           f1=metrics.f1, held_out_pages=metrics.held_out)
     return scores
 
 
@@ -472,7 +472,7 @@ def risk_category_learned(spark: SparkSession, root: str, model_path: str | None
     """Predicted canonical categories for mentions without one."""
     model_path = model_path or scratch_dir(spark, "models/category-classifier")
     pred, accuracy = learned.risk_category_learned(_t(spark, root).risk_mentions, model_path)
-    print(f"category classifier held-out accuracy={accuracy:.3f}")
+    learned.record_metrics(spark, f"{model_path}_metrics", held_out_accuracy=accuracy)
     return pred
 
 

@@ -8,6 +8,7 @@ in training or wholly held out, and the split is repeatable.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -21,6 +22,14 @@ from docfacts.functions.text import canonical_category
 from docfacts.operators.classify import RISK_CLASS, class_pages
 
 TOKEN_PATTERN = r"\p{L}+"
+log = logging.getLogger("docfacts.learned")
+
+
+def record_metrics(spark, path: str, **metrics: float) -> None:
+    """Log held-out metrics and store them as a one-row JSON table next to the model."""
+    log.info("held-out metrics %s: %s", path, metrics)
+    row = spark.createDataFrame([tuple(float(v) for v in metrics.values())], ", ".join(f"{k} double" for k in metrics))
+    row.write.mode("overwrite").json(path)
 
 
 def holdout_flag(key: Column, fraction: float = 0.2, seed: int = 17) -> Column:

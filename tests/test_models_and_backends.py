@@ -1,7 +1,5 @@
 """Learned classifiers reach their quality bars; user code runs per document with per-row errors."""
 
-import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
