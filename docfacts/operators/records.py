@@ -109,6 +109,14 @@ def record_rejects(conformed: DataFrame) -> DataFrame:
     return conformed.filter(~F.col("valid")).select("parse_id", "file_url", "violations")
 
 
+def conform_with_rejects(payloads: DataFrame, rejects_path: str) -> DataFrame:
+    """Conform every response, append invalid ones with their violations to ``rejects_path``,
+    and return the valid records."""
+    conformed = record_conform(payloads)
+    record_rejects(conformed).write.mode("append").parquet(rejects_path)
+    return conformed.filter("valid")
+
+
 def record_split(payloads: DataFrame) -> DataFrame:
     """For valid records: the mention list size next to the stated count (never replaced)."""
     return (conform_records(payloads).filter("valid")
@@ -182,13 +190,15 @@ _MENTION_COUNT_SQL = ("CASE WHEN json_type(rec, '$.ai_risk_mentions') = 'ARRAY'
                       "CAST(json_extract(rec, '$.ai_risk_mentions') AS JSON[]), lambda x: json_type(x) = 'OBJECT')) AS INT) "
                       "ELSE 0 END")
 
-RECORD_CONFORM_SQL = f"""
+def record_conform_sql(source: str = "extract_payloads") -> str:
+    """DuckDB SQL conforming the first entry of every response in ``source`` (a table or view name)."""
+    return f"""
 WITH p AS (SELECT parse_id, file_url, results[1] AS j, try(json_type(results[1])) AS t
-           FROM extract_payloads WHERE len(results) > 0),
+           FROM {source} WHERE len(results) > 0),
 r AS (SELECT parse_id, file_url,
              CASE WHEN t = 'OBJECT' THEN CAST(j AS JSON)
                   WHEN t = 'ARRAY' AND json_type(j, '$[0]') = 'OBJECT' THEN json_extract(j, '$[0]') END AS rec FROM p),
-f AS (SELECT parse_id, file_url, rec IS NOT NULL AS has,
+f AS (SELECT parse_id, file_url, rec, rec IS NOT NULL AS has,
              {", ".join(f"{_text_sql(n)} AS {n}" for n in TEXT_FIELDS)},
              {_flag_sql("ai_risk_mentioned")} AS ai_risk_mentioned,
              CASE WHEN rec IS NOT NULL THEN coalesce({_COUNT_SQL}, 0) END AS num_ai_risk_mentions,
@@ -197,5 +207,11 @@ f AS (SELECT parse_id, file_url, rec IS NOT NULL AS has,
 v AS (SELECT *, CASE WHEN has THEN list_filter([{", ".join(f"CASE WHEN {n} IS NULL THEN '{n}' END" for n in REQUIRED_FIELDS)}],
                                                 lambda x: x IS NOT NULL)
                      ELSE ['not_a_record'] END AS violations FROM f)
-SELECT parse_id, file_url, len(violations) = 0 AS valid, violations, {", ".join(RECORD_COLUMNS)}, mention_count FROM v
+SELECT parse_id, file_url, len(violations) = 0 AS valid, violations, {", ".join(RECORD_COLUMNS)}, mention_count, rec FROM v
+"""
+
+
+RECORD_CONFORM_SQL = f"""
+SELECT parse_id, file_url, valid, violations, {", ".join(RECORD_COLUMNS)}, mention_count
+FROM ({record_conform_sql()}) c
 """

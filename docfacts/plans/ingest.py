@@ -245,3 +245,114 @@ def merge_filings(spark, new_filings: DataFrame, new_mentions: DataFrame, locati
     mentions = store.mentions().join(urls, "file_url", "left_anti").unionByName(
         new_mentions.select(*store.mentions().columns))
     return store.rewrite(ai_risk_filings=filings, ai_risks=mentions)
+
+
+# DuckDB statements of what the ingestion queries return, over views named after the tables.
+
+def _ingest_sql() -> str:
+    from docfacts.operators.records import record_conform_sql
+
+    return f"""
+WITH urls AS (
+  SELECT DISTINCT u AS file_url FROM (
+    SELECT NULLIF(regexp_replace(file_url, '^[\\t\\n\\v\\f\\r ]+|[\\t\\n\\v\\f\\r ]+$', '', 'g'), '') AS u
+    FROM filing_requests) t WHERE u IS NOT NULL),
+latest_fetch AS (
+  SELECT file_url, content IS NOT NULL AND octet_length(content) > 0 AND try(decode(content)) IS NOT NULL AS ok
+  FROM (SELECT *, row_number() OVER (PARTITION BY file_url ORDER BY fetched_at DESC, doc_id DESC) AS rn
+        FROM filing_docs) x WHERE rn = 1),
+ans AS (
+  SELECT file_url, len(list_filter(coalesce(page_classes, []), lambda e: e.page_class = 'risk_factors'
+           AND len(list_filter(coalesce(e.page_numbers, []), lambda p: p IS NOT NULL)) > 0)) > 0 AS has
+  FROM (SELECT *, row_number() OVER (PARTITION BY file_url ORDER BY classified_at DESC, parse_id DESC) AS rn
+        FROM page_labels WHERE error IS NULL) x WHERE rn = 1),
+latest_payloads AS (
+  SELECT parse_id, file_url, results
+  FROM (SELECT *, row_number() OVER (PARTITION BY file_url ORDER BY extracted_at DESC, parse_id DESC) AS rn
+        FROM extract_payloads) x WHERE rn = 1),
+conf AS ({record_conform_sql("latest_payloads")}),
+outcome AS (
+  SELECT u.file_url,
+         CASE WHEN f.file_url IS NULL OR NOT f.ok OR a.file_url IS NULL THEN 'failed'
+              WHEN NOT a.has THEN 'no_pages'
+              WHEN p.file_url IS NULL OR coalesce(len(p.results), 0) = 0 THEN 'no_data'
+              WHEN NOT c.valid THEN 'invalid' ELSE 'written' END AS status,
+         c.* EXCLUDE (file_url, parse_id)
+  FROM urls u LEFT JOIN latest_fetch f ON f.file_url = u.file_url LEFT JOIN ans a ON a.file_url = u.file_url
+  LEFT JOIN latest_payloads p ON p.file_url = u.file_url LEFT JOIN conf c ON c.parse_id = p.parse_id)"""
+
+
+def _mention_field_sql(name: str) -> str:
+    return (f"CASE WHEN json_type(m, '$.{name}') = 'VARCHAR' THEN json_extract_string(m, '$.{name}') "
+            f"WHEN json_type(m, '$.{name}') = 'NULL' THEN NULL ELSE CAST(json_extract(m, '$.{name}') AS VARCHAR) END")
+
+
+INGEST_REPORT_SQL = _ingest_sql() + """
+SELECT file_url, status, CAST(CASE WHEN status = 'written' THEN mention_count ELSE 0 END AS BIGINT) AS mention_rows
+FROM outcome
+"""
+
+INGEST_SKIP_EXISTING_SQL = _ingest_sql() + """
+SELECT file_url,
+       CASE WHEN file_url IN (SELECT file_url FROM risk_filings) THEN 'skipped' ELSE status END AS status,
+       CAST(CASE WHEN status = 'written' AND file_url NOT IN (SELECT file_url FROM risk_filings)
+                 THEN mention_count ELSE 0 END AS BIGINT) AS mention_rows
+FROM outcome
+"""
+
+INGEST_BATCH_SUMMARY_SQL = _ingest_sql() + """,
+pairs AS (SELECT DISTINCT batch_id, u AS file_url FROM (
+  SELECT batch_id, NULLIF(regexp_replace(file_url, '^[\\t\\n\\v\\f\\r ]+|[\\t\\n\\v\\f\\r ]+$', '', 'g'), '') AS u
+  FROM filing_requests) t WHERE u IS NOT NULL),
+counts AS (SELECT batch_id, COUNT(*) AS urls,
+                  COUNT(*) FILTER (WHERE status = 'written') AS written,
+                  COUNT(*) FILTER (WHERE status = 'failed') AS failed,
+                  COUNT(*) FILTER (WHERE status = 'no_pages') AS no_pages,
+                  COUNT(*) FILTER (WHERE status = 'no_data') AS no_data,
+                  COUNT(*) FILTER (WHERE status = 'invalid') AS invalid
+           FROM pairs JOIN outcome USING (file_url) GROUP BY batch_id),
+req AS (SELECT batch_id, COUNT(*) AS requests FROM filing_requests GROUP BY batch_id)
+SELECT r.batch_id, r.requests, coalesce(c.urls, 0) AS urls, coalesce(c.written, 0) AS written,
+       coalesce(c.failed, 0) AS failed, coalesce(c.no_pages, 0) AS no_pages, coalesce(c.no_data, 0) AS no_data,
+       coalesce(c.invalid, 0) AS invalid
+FROM req r LEFT JOIN counts c ON c.batch_id = r.batch_id
+"""
+
+MENTIONS_FLATTEN_SQL = _ingest_sql() + f""",
+w AS (SELECT *, list_filter(CASE WHEN json_type(rec, '$.ai_risk_mentions') = 'ARRAY'
+                                 THEN CAST(json_extract(rec, '$.ai_risk_mentions') AS JSON[]) ELSE [] END,
+                            lambda x: json_type(x) = 'OBJECT') AS objs
+      FROM outcome WHERE status = 'written'),
+e AS (SELECT w.*, i, objs[i] AS m FROM w, range(1, len(objs) + 1) r(i))
+SELECT file_url, CAST(i AS INT) AS mention_no, company_name, ticker, fiscal_year, fiscal_quarter,
+       regexp_extract(file_url, '([^/]*)$', 1) AS source_file,
+       {", ".join(f"{_mention_field_sql(n)} AS {n}" for n in ("risk_category", "risk_description",
+                                                             "severity_indicator", "citation"))}
+FROM e
+"""
+
+DOC_ERRORS_SQL = """
+WITH urls AS (
+  SELECT DISTINCT u AS file_url FROM (
+    SELECT NULLIF(regexp_replace(file_url, '^[\\t\\n\\v\\f\\r ]+|[\\t\\n\\v\\f\\r ]+$', '', 'g'), '') AS u
+    FROM filing_requests) t WHERE u IS NOT NULL),
+latest_fetch AS (SELECT file_url, content FROM (
+  SELECT *, row_number() OVER (PARTITION BY file_url ORDER BY fetched_at DESC, doc_id DESC) AS rn FROM filing_docs) x
+  WHERE rn = 1),
+lab AS (SELECT file_url, error FROM (
+  SELECT *, row_number() OVER (PARTITION BY file_url ORDER BY classified_at DESC, parse_id DESC) AS rn
+  FROM page_labels) x WHERE rn = 1),
+ok AS (SELECT DISTINCT file_url FROM page_labels WHERE error IS NULL),
+s AS (
+  SELECT u.file_url, l.error AS latest_error,
+         CASE WHEN f.file_url IS NULL THEN ['fetch', 'not_fetched']
+              WHEN f.content IS NULL THEN ['fetch', 'no_content']
+              WHEN octet_length(f.content) = 0 THEN ['decode', 'empty']
+              WHEN try(decode(f.content)) IS NULL THEN ['decode', 'invalid_utf8']
+              WHEN l.file_url IS NULL THEN ['classify', 'no_response']
+              WHEN o.file_url IS NULL THEN ['classify', 'error'] END AS sr
+  FROM urls u LEFT JOIN latest_fetch f ON f.file_url = u.file_url LEFT JOIN lab l ON l.file_url = u.file_url
+  LEFT JOIN ok o ON o.file_url = u.file_url)
+SELECT file_url, sr[1] AS stage, sr[2] AS reason, CASE WHEN sr[1] = 'classify' THEN latest_error END AS error
+FROM s WHERE sr IS NOT NULL
+"""

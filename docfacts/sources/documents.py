@@ -46,6 +46,14 @@ def doc_rejects(loaded: DataFrame) -> DataFrame:
     return loaded.filter(F.col("status") == "failed").select("doc_id", "file_url", "reason")
 
 
+def load_documents(docs: DataFrame, rejects_path: str) -> DataFrame:
+    """Decode every fetch, append the undecodable ones with their reason to ``rejects_path``,
+    and return the decoded rows."""
+    loaded = doc_load(docs)
+    doc_rejects(loaded).write.mode("append").parquet(rejects_path)
+    return loaded.filter(F.col("status") == "ok")
+
+
 def latest_fetch_ids(docs: DataFrame) -> DataFrame:
     """Per URL: the doc_id and fetched_at of its latest fetch, and the number of fetches.
 

@@ -115,3 +115,19 @@ def test_source_file_is_last_segment_whole(spark):
     df = spark.createDataFrame([("https://h/x/b.pdf?x=1",), ("https://h/x/",), ("noslash",)], "file_url string")
     got = dict((r[0], r[1]) for r in records.source_file(df).collect())
     assert got == {"https://h/x/b.pdf?x=1": "b.pdf?x=1", "https://h/x/": "", "noslash": "noslash"}
+
+
+def test_rejects_tables(spark, tmp_path):
+    from docfacts.sources import documents
+
+    df = payload(spark, [[json.dumps(GOOD)], ["[]"], [with_(ticker=KeyError)]])
+    valid = records.conform_with_rejects(df, str(tmp_path / "rejects"))
+    assert [r["parse_id"] for r in valid.collect()] == ["p0"]
+    rejected = {r["parse_id"]: r["violations"] for r in spark.read.parquet(str(tmp_path / "rejects")).collect()}
+    assert rejected == {"p1": ["not_a_record"], "p2": ["ticker"]}
+    docs = spark.createDataFrame([(1, "u1", bytearray(b"ok")), (2, "u2", bytearray(b"\xff")), (3, "u3", None)],
+                                 "doc_id long, file_url string, content binary")
+    ok = documents.load_documents(docs, str(tmp_path / "doc_rejects"))
+    assert [r["doc_id"] for r in ok.collect()] == [1]
+    reasons = {r["doc_id"]: r["reason"] for r in spark.read.parquet(str(tmp_path / "doc_rejects")).collect()}
+    assert reasons == {2: "invalid_utf8", 3: "no_content"}
