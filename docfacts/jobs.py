@@ -486,3 +486,12 @@ def ingest_filings_rules(spark: SparkSession, root: str) -> DataFrame:
     """Filing rows of an ingestion that classifies and extracts with the built-in rules."""
     t = _t(spark, root)
     return ingest.ingest_filings_rules(t.filing_requests, t.filing_docs, t.page_class_specs, t.risk_lexicon)
+
+
+def mention_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Per written document, agreement of rule-extracted mentions with the service's mentions."""
+    t = _t(spark, root)
+    _, selected = _selected_pages(t)
+    rules = extract.extract_mentions(selected, t.page_class_specs, t.risk_lexicon)
+    outcomes = ingest.url_outcomes(t.filing_requests, t.filing_docs, t.page_labels, t.extract_payloads)
+    return ingest.mention_agreement(rules, outcomes)

@@ -356,3 +356,34 @@ s AS (
 SELECT file_url, sr[1] AS stage, sr[2] AS reason, CASE WHEN sr[1] = 'classify' THEN latest_error END AS error
 FROM s WHERE sr IS NOT NULL
 """
+
+
+def mention_agreement(rule_mentions: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Per written document, how the rule extractor's mentions agree with the service's.
+
+    Both sides are reduced to distinct (page, canonical category) pairs: the
+    rule side from its page number, the service side from the first number
+    in each mention's citation. ``both``, ``rule_only`` and ``service_only``
+    count pairs; a document's pairs stay on one key, so the comparison is a
+    join on (file_url, page, category).
+    """
+    from docfacts.functions.text import canonical_category
+
+    written = outcomes.filter(F.col("status") == "written").select("file_url", "mentions")
+    service = (written.select("file_url", F.explode("mentions").alias("m"))
+               .select("file_url",
+                       F.regexp_extract("m.citation", r"[0-9]+", 0).alias("_p"),
+                       canonical_category(F.col("m.risk_category")).alias("category"))
+               .filter((F.col("_p") != "") & F.col("category").isNotNull())
+               .select("file_url", F.col("_p").try_cast("int").alias("page_no"), "category").distinct()
+               .withColumn("_s", F.lit(True)))
+    rule = (rule_mentions.join(written.select("file_url"), "file_url", "left_semi")
+            .select("file_url", "page_no", canonical_category("risk_category").alias("category"))
+            .filter(F.col("category").isNotNull()).distinct().withColumn("_r", F.lit(True)))
+    both = rule.join(service, ["file_url", "page_no", "category"], "full_outer")
+    counts = both.groupBy("file_url").agg(
+        F.count_if(F.col("_r").isNotNull() & F.col("_s").isNotNull()).alias("both"),
+        F.count_if(F.col("_r").isNotNull() & F.col("_s").isNull()).alias("rule_only"),
+        F.count_if(F.col("_r").isNull() & F.col("_s").isNotNull()).alias("service_only"))
+    return written.select("file_url").join(counts, "file_url", "left").select(
+        "file_url", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("both", "rule_only", "service_only")])

@@ -108,3 +108,12 @@ def test_rule_based_ingestion_writes_records_with_mentions(spark, inputs):
     assert written.count() > 0
     assert written.filter("ticker IS NULL OR ticker = ''").count() == 0
     assert written.filter("num_ai_risk_mentions <> size(mentions)").count() == 0
+
+
+def test_mention_agreement_counts_partition_each_side(spark, inputs):
+    t = inputs[4]
+    out = jobs.mention_agreement(spark, t.root).collect()
+    written = ingest.ingest_report(*inputs[:4]).filter("status = 'written'").count()
+    assert len(out) == written
+    assert all(min(r["both"], r["rule_only"], r["service_only"]) >= 0 for r in out)
+    assert sum(r["both"] for r in out) > 0
