@@ -117,3 +117,14 @@ def test_mention_agreement_counts_partition_each_side(spark, inputs):
     assert len(out) == written
     assert all(min(r["both"], r["rule_only"], r["service_only"]) >= 0 for r in out)
     assert sum(r["both"] for r in out) > 0
+
+
+def test_uncommitted_run_is_invisible(spark, inputs, tmp_path):
+    t = inputs[4]
+    store = FilingStore(spark, str(tmp_path / "store"))
+    store.append(run_id="done", ai_risk_filings=t.risk_filings, ai_risks=t.risk_mentions)
+    before = (store.filings().count(), store.mentions().count())
+    # Rows written by a run that stopped before its commit marker stay invisible.
+    t.risk_filings.withColumn("run_id", F.lit("crashed")).write.mode("append").partitionBy("run_id").parquet(
+        store._path("ai_risk_filings"))
+    assert (store.filings().count(), store.mentions().count()) == before
