@@ -42,6 +42,7 @@ class Flaky:
 
 
 def test_map_documents_reports_errors_per_row(spark):
+    # Made-up documents for the test.
     docs = spark.createDataFrame([(1, "u1", bytearray(b"abc")), (2, "u2", bytearray(b"x")), (3, "u3", None)],
                                  "doc_id long, file_url string, content binary")
     out = {r["doc_id"]: r for r in backends.map_documents(

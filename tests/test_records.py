@@ -6,6 +6,7 @@ import pytest
 
 from docfacts.operators import records
 
+# A made-up filing record for the test; the cases below alter it.
 GOOD = {"company_name": "Acme", "ticker": "ACM", "filing_type": "10-Q", "filing_date": "2025-05-01",
         "fiscal_year": "2025", "fiscal_quarter": "Q1", "ai_risk_mentioned": True,
         "ai_risk_mentions": [{"risk_category": "Operational", "risk_description": "Outage", "severity_indicator": None,
@@ -125,6 +126,7 @@ def test_rejects_tables(spark, tmp_path):
     assert [r["parse_id"] for r in valid.collect()] == ["p0"]
     rejected = {r["parse_id"]: r["violations"] for r in spark.read.parquet(str(tmp_path / "rejects")).collect()}
     assert rejected == {"p1": ["not_a_record"], "p2": ["ticker"]}
+    # Made-up documents for the test: one readable, one deliberately invalid UTF-8, one without content.
     docs = spark.createDataFrame([(1, "u1", bytearray(b"ok")), (2, "u2", bytearray(b"\xff")), (3, "u3", None)],
                                  "doc_id long, file_url string, content binary")
     ok = documents.load_documents(docs, str(tmp_path / "doc_rejects"))
