@@ -130,3 +130,38 @@ def extract_filing(pages: DataFrame, specs: DataFrame, lexicon: DataFrame, heade
         F.array_contains(cats, CANONICAL_CATEGORIES[2]).alias("ai_competition_mentioned"),
         F.array_contains(cats, CANONICAL_CATEGORIES[1]).alias("regulatory_ai_risk"),
     ).withColumn("ai_risk_mentions", mentions_json(F.col("mentions")))
+
+
+# DuckDB statement of what the mention extraction returns, over views named after the tables.
+
+def _extract_mentions_sql() -> str:
+    from docfacts.operators.classify import _CLASS_PAGES_CTE, _DOC_PAGES_CTE
+
+    tok = "' ' || array_to_string(regexp_extract_all(lower({x}), '\\p{{L}}+'), ' ') || ' '"
+    return f"""
+WITH {_CLASS_PAGES_CTE}, {_DOC_PAGES_CTE},
+sel AS (SELECT p.file_url, p.page_no, p.page_text FROM doc_pages p
+        JOIN class_pages c ON c.file_url = p.file_url AND c.page_no = p.page_no AND c.page_class = 'risk_factors'),
+s AS (SELECT file_url, page_no,
+             list_filter(list_transform(regexp_extract_all(page_text, '[^.!?\\n\\r\\f]+[.!?]?'),
+                                        lambda x: regexp_replace(x, '^\\s+|\\s+$', '', 'g')),
+                         lambda x: x <> '') AS sents FROM sel),
+e AS (SELECT file_url, page_no, i AS sentence_no, sents[i] AS sentence FROM s, range(1, len(sents) + 1) r(i)),
+t AS (SELECT *, {tok.format(x="sentence")} AS tok FROM e),
+risk AS (SELECT {tok.format(x="term")} AS k FROM (
+           SELECT unnest(terms) AS term FROM page_class_specs WHERE class_name = 'risk_factors') x
+         WHERE len(regexp_extract_all(lower(term), '\\p{{L}}+')) > 0),
+lex AS (SELECT kind, value, priority, {tok.format(x="term")} AS k FROM risk_lexicon),
+m AS (SELECT * FROM t WHERE EXISTS (SELECT 1 FROM risk WHERE contains(t.tok, risk.k)))
+SELECT file_url, page_no, CAST(sentence_no AS INT) AS sentence_no,
+       (SELECT value FROM lex WHERE kind = 'category' AND contains(m.tok, lex.k) ORDER BY priority, value LIMIT 1)
+         AS risk_category,
+       sentence AS risk_description,
+       (SELECT value FROM lex WHERE kind = 'severity' AND contains(m.tok, lex.k) ORDER BY priority, value LIMIT 1)
+         AS severity_indicator,
+       'p. ' || CAST(page_no AS VARCHAR) AS citation
+FROM m
+"""
+
+
+EXTRACT_MENTIONS_SQL = _extract_mentions_sql()
