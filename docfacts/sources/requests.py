@@ -7,10 +7,27 @@ exactly, so case, query string and fragment distinguish documents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docfacts.functions.text import request_url
+from docfacts.sources.tables import SCHEMAS
+
+
+def requests_from_urls(spark: SparkSession, urls: list[str], batch_id: int = 0, channel: str = "api") -> DataFrame:
+    """A request table for a batch of URLs given in code, one request per list element, in order."""
+    rows = [(i + 1, batch_id, u, channel) for i, u in enumerate(urls)]
+    return spark.createDataFrame(rows, "request_id long, batch_id long, file_url string, channel string").select(
+        "request_id", "batch_id", "file_url", F.current_timestamp().alias("submitted_at"), "channel")
+
+
+def requests_from_text(spark: SparkSession, path: str, batch_id: int = 0, channel: str = "file") -> DataFrame:
+    """A request table from text files holding one URL per line (blank lines become unusable requests)."""
+    lines = spark.read.text(path).select(F.col("value").alias("file_url"))
+    return lines.select(
+        F.monotonically_increasing_id().alias("request_id"), F.lit(batch_id).cast("long").alias("batch_id"),
+        "file_url", F.current_timestamp().alias("submitted_at"), F.lit(channel).alias("channel")).select(
+        *[F.col(f.name).cast(f.dataType) for f in SCHEMAS["filing_requests"].fields])
 
 
 def doc_manifest(requests: DataFrame) -> DataFrame:

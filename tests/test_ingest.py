@@ -128,3 +128,18 @@ def test_uncommitted_run_is_invisible(spark, inputs, tmp_path):
     t.risk_filings.withColumn("run_id", F.lit("crashed")).write.mode("append").partitionBy("run_id").parquet(
         store._path("ai_risk_filings"))
     assert (store.filings().count(), store.mentions().count()) == before
+
+
+def test_requests_from_a_url_list_and_a_text_file(spark, inputs, tmp_path):
+    from docfacts.sources import requests as R
+
+    urls = [r[0] for r in inputs[1].select("file_url").distinct().limit(5).collect()]
+    listed = R.requests_from_urls(spark, urls + [urls[0], "  ", None])
+    assert R.manifest_dedup(listed).count() == len(set(urls))
+    path = tmp_path / "urls.txt"
+    path.write_text("\n".join(urls + ["", urls[1]]) + "\n")
+    from_file = R.requests_from_text(spark, str(path))
+    assert from_file.count() == len(urls) + 2
+    assert R.manifest_dedup(from_file).count() == len(set(urls))
+    report = ingest.ingest_report(listed, *inputs[1:4])
+    assert report.count() == len(set(urls))
