@@ -40,6 +40,7 @@ def bipartite_components(edges: DataFrame, left_nodes: DataFrame, max_rounds: in
         new = _cut(new, round_no) if round_no % CHECKPOINT_EVERY == 0 else new.cache()
         changed = new.join(labels.withColumnRenamed("label", "_old"), "left").filter(
             F.col("label") != F.col("_old")).limit(1).count()
+        labels.unpersist()
         labels = new
         if changed == 0:
             break

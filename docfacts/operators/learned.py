@@ -111,6 +111,7 @@ def page_classify_learned(pages: DataFrame, labels: DataFrame, model_path: str |
         data.select("file_url", "page_no", "label"), ["file_url", "page_no"]))
     if model_path:
         model.write().overwrite().save(model_path)
+    data.unpersist()
     return score_pages(model, pages), metrics
 
 
@@ -152,6 +153,7 @@ def risk_category_learned(mentions: DataFrame, model_path: str | None = None,
     acc = held.agg(F.avg((F.col("predicted") == F.col("category")).cast("double")).alias("a")).first()["a"]
     if model_path:
         model.write().overwrite().save(model_path)
+    data.unpersist()
     unlabeled = (mentions.filter(canonical_category("risk_category").isNull() & F.col("risk_description").isNotNull())
                  .select("file_url", "risk_description").distinct())
     pred = predict_categories(model, unlabeled).select("file_url", "risk_description", "predicted", "confidence")
