@@ -40,11 +40,13 @@ def _current(updates: DataFrame, keys: list[str], value: str) -> DataFrame:
 
 def start_request_rate_stream(spark: SparkSession, requests_path: str, output: str, checkpoint: str,
                               file_glob: str | None = None, max_files_per_trigger: int | None = None,
-                              available_now: bool = True) -> StreamingQuery:
+                              available_now: bool = True, watermark: str | None = None) -> StreamingQuery:
     """Count requests per UTC hour, channel and requested URL as requests stream in.
 
-    There is no watermark: late requests still count, at the price of
-    keeping every (hour, channel, URL) group in the state store.
+    By default there is no watermark: late requests still count, at the
+    price of keeping every (hour, channel, URL) group in the state store.
+    With ``watermark`` (for example "3 days") Spark drops state for hours
+    older than the watermark and ignores requests arriving later than that.
     """
     reader = spark.readStream.schema(SCHEMAS["filing_requests"])
     if file_glob:
@@ -52,9 +54,11 @@ def start_request_rate_stream(spark: SparkSession, requests_path: str, output: s
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(requests_path)
-    agg = (stream.select(F.window("submitted_at", "1 hour").start.alias("window_start"), "channel",
-                         request_url("file_url").alias("url"))
-           .groupBy("window_start", "channel", "url").agg(F.count(F.lit(1)).alias("requests")))
+    if watermark:
+        stream = stream.withWatermark("submitted_at", watermark)
+    agg = (stream.select(F.window("submitted_at", "1 hour").alias("w"), "channel", request_url("file_url").alias("url"))
+           .groupBy("w", "channel", "url").agg(F.count(F.lit(1)).alias("requests"))
+           .select(F.col("w.start").alias("window_start"), "channel", "url", "requests"))
     return _start(agg, output, checkpoint, available_now)
 
 

@@ -84,3 +84,13 @@ def test_risk_distribution_stream_equals_batch(spark, sf001, tmp_path):
     monitors.start_risk_distribution_stream(spark, source, out, ckpt).awaitTermination()
     got = monitors.risk_distribution_current(spark, out)
     assert _rows(got) == _rows(reports.risk_distribution(t.risk_mentions))
+
+
+def test_request_rates_with_watermark_run(spark, sf001, tmp_path):
+    t = Tables(spark, sf001)
+    source = str(tmp_path / "req")
+    t.filing_requests.write.parquet(source)
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    monitors.start_request_rate_stream(spark, source, out, ckpt, watermark="3650 days").awaitTermination()
+    got = monitors.request_rates(spark, out)
+    assert got.agg(F.sum("requests")).first()[0] == t.filing_requests.count()
