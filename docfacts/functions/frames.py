@@ -1,4 +1,4 @@
-"""DataFrame helpers: pick the latest row per key, keep distributed and skew-safe."""
+"""DataFrame helpers: pick the latest row per key."""
 
 from __future__ import annotations
 
@@ -16,12 +16,3 @@ def latest_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) ->
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
-
-
-def latest_key(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], alias: str = "_latest") -> DataFrame:
-    """Per key, the greatest struct of ``order_cols`` (nulls smallest), with a row count.
-
-    A hash/sort aggregation with a map-side partial step, so a key holding a
-    third of the rows is combined before the shuffle.
-    """
-    return df.groupBy(*keys).agg(F.max(F.struct(*order_cols)).alias(alias), F.count(F.lit(1)).alias("_rows"))
