@@ -248,3 +248,14 @@ k AS (SELECT company_name,
 SELECT norm_name, list_sort(list(DISTINCT company_name)) AS variants, COUNT(*) AS rows
 FROM k GROUP BY norm_name HAVING COUNT(DISTINCT company_name) >= 2
 """
+
+COMPANY_ALIAS_CLUSTERS_SQL = """
+WITH RECURSIVE
+r AS (SELECT trim(company_name) AS n, upper(trim(ticker)) AS t FROM risk_filings
+      UNION ALL SELECT trim(company_name), upper(trim(ticker)) FROM risk_mentions),
+names AS (SELECT DISTINCT n FROM r WHERE n IS NOT NULL AND n <> ''),
+edges AS (SELECT DISTINCT n, t FROM r WHERE n IS NOT NULL AND n <> '' AND t IS NOT NULL AND t <> ''),
+nn AS (SELECT DISTINCT a.n AS a, b.n AS b FROM edges a JOIN edges b ON a.t = b.t),
+reach(a, b) AS (SELECT n, n FROM names UNION SELECT reach.a, nn.b FROM reach JOIN nn ON nn.a = reach.b)
+SELECT a AS company_name, min(b) AS cluster FROM reach GROUP BY a
+"""
