@@ -215,3 +215,8 @@ RECORD_CONFORM_SQL = f"""
 SELECT parse_id, file_url, valid, violations, {", ".join(RECORD_COLUMNS)}, mention_count
 FROM ({record_conform_sql()}) c
 """
+
+RECORD_SPLIT_SQL = f"""
+SELECT parse_id, file_url, mention_count AS mention_list_size, num_ai_risk_mentions AS stated_count
+FROM ({record_conform_sql()}) c WHERE valid
+"""

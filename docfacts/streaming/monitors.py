@@ -89,3 +89,13 @@ def risk_distribution_current(spark: SparkSession, output: str) -> DataFrame:
     cur = _current(spark.read.parquet(output), ["risk_category", "company_name"], "rows")
     return cur.groupBy("risk_category").agg(F.sum("rows").alias("total_mentions"),
                                             F.count("company_name").alias("companies_mentioning"))
+
+
+# DuckDB statement of what the request-rate monitor reports once the whole table has streamed in.
+
+REQUEST_RATES_SQL = """
+SELECT date_trunc('hour', submitted_at) AS window_start, channel, COUNT(*) AS requests, COUNT(DISTINCT u) AS urls
+FROM (SELECT *, NULLIF(regexp_replace(file_url, '^[\\t\\n\\v\\f\\r ]+|[\\t\\n\\v\\f\\r ]+$', '', 'g'), '') AS u
+      FROM filing_requests) t
+GROUP BY 1, 2
+"""
