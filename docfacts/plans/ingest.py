@@ -387,3 +387,36 @@ def mention_agreement(rule_mentions: DataFrame, outcomes: DataFrame) -> DataFram
         F.count_if(F.col("_r").isNull() & F.col("_s").isNotNull()).alias("service_only"))
     return written.select("file_url").join(counts, "file_url", "left").select(
         "file_url", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("both", "rule_only", "service_only")])
+
+
+def _written_filings_sql() -> str:
+    fields = ("risk_category", "risk_description", "severity_indicator", "citation")
+    obj = "{" + ", ".join(f"'{n}': {_mention_field_sql(n)}" for n in fields) + "}"
+    return _ingest_sql() + f""",
+w AS (SELECT *, list_filter(CASE WHEN json_type(rec, '$.ai_risk_mentions') = 'ARRAY'
+                                 THEN CAST(json_extract(rec, '$.ai_risk_mentions') AS JSON[]) ELSE [] END,
+                            lambda x: json_type(x) = 'OBJECT') AS objs
+      FROM outcome WHERE status = 'written'),
+j AS (SELECT *, CAST(to_json(list_transform(objs, lambda m: {obj})) AS VARCHAR) AS mentions_json FROM w)"""
+
+
+INGEST_FILINGS_SQL = _written_filings_sql() + """
+SELECT file_url, regexp_extract(file_url, '([^/]*)$', 1) AS source_file, company_name, ticker, filing_type,
+       filing_date, fiscal_year, fiscal_quarter, ai_risk_mentioned, mentions_json AS ai_risk_mentions,
+       num_ai_risk_mentions, ai_strategy_mentioned, ai_investment_mentioned, ai_competition_mentioned,
+       regulatory_ai_risk
+FROM j
+"""
+
+MENTIONS_JSON_SQL = _written_filings_sql() + """
+SELECT file_url, mentions_json FROM j
+"""
+
+UPSERT_FILINGS_SQL = f"""
+WITH new_rows AS ({INGEST_FILINGS_SQL})
+SELECT file_url, source_file, company_name, ticker, filing_type, filing_date, fiscal_year, fiscal_quarter,
+       ai_risk_mentioned, ai_risk_mentions, num_ai_risk_mentions, ai_strategy_mentioned, ai_investment_mentioned,
+       ai_competition_mentioned, regulatory_ai_risk
+FROM risk_filings WHERE file_url NOT IN (SELECT file_url FROM new_rows)
+UNION ALL SELECT * FROM new_rows
+"""
