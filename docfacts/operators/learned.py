@@ -15,7 +15,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import IDF, HashingTF, IndexToString, NGram, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docfacts.functions.text import canonical_category
@@ -25,7 +25,7 @@ TOKEN_PATTERN = r"\p{L}+"
 log = logging.getLogger("docfacts.learned")
 
 
-def record_metrics(spark, path: str, **metrics: float) -> None:
+def record_metrics(spark: SparkSession, path: str, **metrics: float) -> None:
     """Log held-out metrics and store them as a one-row JSON table next to the model."""
     log.info("held-out metrics %s: %s", path, metrics)
     row = spark.createDataFrame([tuple(float(v) for v in metrics.values())], ", ".join(f"{k} double" for k in metrics))

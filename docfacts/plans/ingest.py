@@ -15,7 +15,7 @@ URLs are de-duplicated before any costly step.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docfacts.functions.frames import latest_rows
@@ -202,7 +202,7 @@ def ingest_filings_rules(requests: DataFrame, docs: DataFrame, specs: DataFrame,
     return rule_outcomes(requests, docs, specs, lexicon).filter(F.col("status") == "written").select(*FILING_COLUMNS)
 
 
-def run_ingestion(spark, requests: DataFrame, docs: DataFrame, labels: DataFrame, payloads: DataFrame,
+def run_ingestion(spark: SparkSession, requests: DataFrame, docs: DataFrame, labels: DataFrame, payloads: DataFrame,
                   location: str, skip_existing: bool = False, run_id: str | None = None) -> DataFrame:
     """Ingest a batch into the store at ``location`` and return the per-URL status table.
 
@@ -232,7 +232,7 @@ def run_ingestion(spark, requests: DataFrame, docs: DataFrame, labels: DataFrame
     return staged.select("file_url", "status", "mention_rows")
 
 
-def merge_filings(spark, new_filings: DataFrame, new_mentions: DataFrame, location: str) -> int:
+def merge_filings(spark: SparkSession, new_filings: DataFrame, new_mentions: DataFrame, location: str) -> int:
     """Merge a batch into the store: URLs in the batch lose all stored filing and mention rows, and the
     batch's rows are added once. Both tables switch together; rerunning the merge changes nothing."""
     from docfacts.plans.store import FilingStore
