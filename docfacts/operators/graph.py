@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docfacts.session import checkpoint_root
+from docfacts.session import checkpoint_root, staged
 
 CHECKPOINT_EVERY = 4
 
@@ -23,28 +23,49 @@ def _cut(df: DataFrame, round_no: int) -> DataFrame:
     return df
 
 
-def bipartite_components(edges: DataFrame, left_nodes: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node of ``edges`` (columns ``src``, ``dst``): its smallest connected node.
+
+    Alternates the two star steps of Kiveris et al. (2014): every node hangs its
+    larger neighbours, then its smaller ones, on the least node it knows. Links
+    stay as many as at the start and long chains fold in a logarithmic number of
+    rounds, which end when nothing changes. Each round is written out, so a lost
+    executor costs one round at most.
+    """
+    def links(pairs: DataFrame) -> DataFrame:
+        return staged(pairs.filter(F.col("src") != F.col("dst")).distinct(), "components")
+
+    def state(pairs: DataFrame) -> tuple:
+        return tuple(pairs.agg(F.count("*"), F.expr("bit_xor(xxhash64(src, dst))")).first())
+
+    current = links(edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")))
+    before, after = None, state(current)
+    while after != before:
+        both = current.union(current.select("dst", "src"))
+        least = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("_least"))
+        large = links(both.join(least, "src").filter(F.col("dst") > F.col("src"))
+                      .select(F.col("dst").alias("src"), F.col("_least").alias("dst")))
+        least = large.groupBy("src").agg(F.min("dst").alias("_least"))
+        current = links(large.join(least, "src").select(F.col("dst").alias("src"), F.col("_least").alias("dst"))
+                        .union(least))
+        before, after = after, state(current)
+    return current.select(F.col("src").alias("node"), F.col("dst").alias("component")).union(
+        current.select(F.col("dst").alias("node"), F.col("dst").alias("component")).distinct())
+
+
+def bipartite_components(edges: DataFrame, left_nodes: DataFrame) -> DataFrame:
     """Label each left node with the smallest left node of its connected component.
 
     ``edges`` has columns ``(left, right)``; ``left_nodes`` has ``left`` and
-    may hold nodes without edges, which label themselves. Labels propagate
-    left -> right -> left as minimums until no label changes.
+    may hold nodes without edges, which label themselves. Every right node links
+    its left nodes to the least of them.
     """
-    edges = edges.select("left", "right").distinct()
-    labels = left_nodes.select("left").distinct().withColumn("label", F.col("left"))
-    for round_no in range(1, max_rounds + 1):
-        right_min = edges.join(labels, "left").groupBy("right").agg(F.min("label").alias("_rl"))
-        left_min = edges.join(right_min, "right").groupBy("left").agg(F.min("_rl").alias("_ll"))
-        new = labels.join(left_min, "left", "left").select(
-            "left", F.least("label", F.coalesce("_ll", "label")).alias("label"))
-        new = _cut(new, round_no) if round_no % CHECKPOINT_EVERY == 0 else new.cache()
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "left").filter(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels.unpersist()
-        labels = new
-        if changed == 0:
-            break
-    return labels
+    edges = staged(edges.select("left", "right").dropna().distinct(), "components")
+    hubs = edges.groupBy("right").agg(F.min("left").alias("dst"))
+    found = connected_components(edges.join(hubs, "right").select(F.col("left").alias("src"), "dst"))
+    return (left_nodes.select("left").distinct()
+            .join(found.select(F.col("node").alias("left"), "component"), "left", "left")
+            .select("left", F.coalesce("component", "left").alias("label")))
 
 
 def reach_within(seeds: DataFrame, edges: DataFrame, max_depth: int) -> DataFrame:
@@ -53,7 +74,7 @@ def reach_within(seeds: DataFrame, edges: DataFrame, max_depth: int) -> DataFram
     ``edges`` has columns ``(src, dst)``. Each round joins only the newest
     frontier, then drops nodes already reached.
     """
-    edges = edges.select("src", "dst").distinct()
+    edges = staged(edges.select("src", "dst").distinct(), "reach")
     reached = seeds.select("node").distinct().withColumn("depth", F.lit(0))
     frontier = reached.select("node")
     for depth in range(1, max_depth + 1):
