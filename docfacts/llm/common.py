@@ -48,6 +48,6 @@ def with_batch_columns(df: DataFrame, added: StructType,
     return df.mapInArrow(run, schema)
 
 
-def held_out(doc_id: Column | str, modulus: int, remainder: int) -> Column:
+def held_out(doc_id: str, modulus: int, remainder: int) -> Column:
     """True for documents kept out of training: the CRC-32 of the id as text leaves ``remainder``."""
-    return F.coalesce(F.crc32(F.col(doc_id) if isinstance(doc_id, str) else doc_id) % modulus == remainder, F.lit(False))
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % modulus == remainder, F.lit(False))
