@@ -16,7 +16,8 @@ needs comparing only with those of phrases that have the same trigger.
 
 Nothing depends on how often a passage occurs: repeated phrases are counted, not
 gathered, and the dictionary of a very common trigger is compared through an
-aggregation of suffixes. Strings are told apart by 64-bit hashes.
+aggregation of suffixes. Counts are stored before they are joined, so that Spark
+can split the partition of a common trigger. Strings are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ from docfacts.session import staged
 
 LENGTH = 200
 _TRIGGER = 96
-_BYTES_AT_ONCE = 1 << 20
+_BYTES_AT_ONCE = 1 << 19
 _COMMON = 20_000  # phrases with one trigger that one task compares; more are compared by an aggregation
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_CODES = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -109,7 +110,7 @@ def _phrases(docs: DataFrame) -> DataFrame:
                       for key, text in zip(batch.column(0).to_pylist(), raw_texts(batch))
                       for at in range(0, max(1, len(text) - LENGTH + 1), _BYTES_AT_ONCE))
             for key, part, at in (*pieces, (None, b"", 0)):
-                if key is None or waiting + len(part) > 2 * _BYTES_AT_ONCE:
+                if key is None or waiting + len(part) > _BYTES_AT_ONCE:
                     text, trigger, variant, start, n = find_phrases(parts)
                     own = np.array(keys, np.int64)[text] if parts else text
                     shift = np.array(shifts, np.int64)[text] if parts else text
@@ -221,14 +222,14 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("key"), "text", "doc_id")
     phrases = _phrases(keyed)
-    triggers = phrases.groupBy("trigger").agg(
+    triggers = staged(phrases.groupBy("trigger").agg(
         F.count("*").alias("_times"), F.min("variant").alias("_low"), F.max("variant").alias("_high")).filter(
         "_times > 1").select("trigger", (F.col("_low") == F.col("_high")).alias("whole"),
-                             (F.col("_times") > _COMMON).cast("int").alias("common"))
-    found = staged(phrases.join(triggers, "trigger"), "repeated_triggers")
+                             (F.col("_times") > _COMMON).cast("int").alias("common")), "repeated_triggers")
+    found = staged(phrases.join(triggers, "trigger"), "repeated_phrases")
     open_phrases = found.filter("not whole")
-    kinds = open_phrases.groupBy("trigger", "variant").agg(
-        F.count("*").alias("_times"), F.min(F.struct("key", "start", "n", "common")).alias("first"))
+    kinds = staged(open_phrases.groupBy("trigger", "variant").agg(
+        F.count("*").alias("_times"), F.min(F.struct("key", "start", "n", "common")).alias("first")), "dictionary")
     dictionary = kinds.select("trigger", "first.*", (F.col("_times") == 1).cast("int").alias("single"))
     runs = found.filter("whole").select(*_RUNS.names).union(
         open_phrases.join(kinds.filter("_times > 1").select("trigger", "variant"), ["trigger", "variant"])
