@@ -151,7 +151,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 2048, end_i
         held = 0
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = encoder.encode([text or ""])[0] + end
+                ids = encoder.encode(text or "") + end
                 total = len(ids) // 4
                 whole = total // size * size
                 if whole:

@@ -123,7 +123,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 doc_ids.append(doc_id)
-                encoded.append(encoder.encode([text or ""])[0] + end)
+                encoded.append(encoder.encode(text or "") + end)
                 size += len(encoded[-1]) // 4
                 if size >= ids_per_block:
                     yield row()

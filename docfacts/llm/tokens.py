@@ -1,68 +1,76 @@
 """Tokenising whole texts with a public tokenizer, fast enough for a corpus.
 
-Words recur, so the ids of each chunk of text are kept in a dictionary and only
-new chunks reach the tokenizer. Chunks are cut only where the tokenizer's own
+Words recur, so the ids of each part of a text are kept in a dictionary and only
+new parts reach the tokenizer. Texts are cut only where the tokenizer's own
 pre-tokenisation always cuts, so the ids equal those of the whole text.
 """
 
 from __future__ import annotations
 
 import re
+import sys
 from array import array
 
 from tokenizers import Tokenizer
 
-# Before a space that follows a character which is not white space.
-_BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
-_LOOSE_SPACE = re.compile(r"\s ")
+_SPACES = [c for c in map(chr, range(sys.maxunicode + 1)) if c.isspace()]
+_AFTER_LETTER = re.compile(r"(?<=\S) ")
 
 
-def _cut_before_spaces(text: str) -> list[str]:
-    if _LOOSE_SPACE.search(text):
-        return _BEFORE_SPACE.split(text)
-    first, *rest = text.split(" ")
-    return [first, *[" " + part for part in rest]]
+def _split_at_spaces(text: str) -> list[str]:
+    """Parts between single spaces that each follow a character other than white space."""
+    if any(space + " " in text for space in _SPACES):
+        return _AFTER_LETTER.split(text)
+    return text.split(" ")
 
 
-def _cut_at_spaces(text: str) -> list[str]:
-    return text.replace("\n", " ").split(" ")
-
-
-class ChunkEncoder:
+class TextEncoder:
     """Ids of texts as little-endian unsigned 32-bit integers.
 
-    ``spaces_in_tokens``: tokens may start with a space (byte-level BPE); else
-    white space only separates words. Strings of special tokens that occur in a
-    text are ordinary text.
+    ``spaces_in_tokens``: a token may start with the space before its word, as in
+    byte-level BPE; else white space only separates words. Strings of special
+    tokens that occur in a text are ordinary text. At most twice ``max_parts``
+    parts are remembered: when that many are new, those not used since the last
+    time are forgotten.
     """
 
-    def __init__(self, definition: str, spaces_in_tokens: bool, max_chunks: int = 400_000):
+    def __init__(self, definition: str, spaces_in_tokens: bool, max_parts: int = 500_000):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
-        self._cut = _cut_before_spaces if spaces_in_tokens else _cut_at_spaces
-        self._max_chunks = max_chunks
-        self._ids: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        out = []
-        for text in texts:
-            chunks = self._cut(text)
-            new = list({c for c in chunks if c not in self._ids})
-            if len(self._ids) + len(new) > self._max_chunks:
-                self._ids.clear()
-                new = list(set(chunks))
-            for chunk, encoded in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self._ids[chunk] = array("I", encoded.ids).tobytes()
-            out.append(b"".join(map(self._ids.__getitem__, chunks)))
-        return out
-
-
-_encoders: dict[tuple[int, bool], ChunkEncoder] = {}
-
-
-def worker_encoder(definition: str, spaces_in_tokens: bool) -> ChunkEncoder:
+        self._lead = " " if spaces_in_tokens else ""
+        self._max_parts = max_parts
+        self._recent: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
+
+    def _encoded(self, parts: list[str]) -> list[bytes]:
+        return [array("I", found.ids).tobytes()
+                for found in self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+
+    def encode(self, text: str) -> bytes:
+        if self._lead:
+            first, *parts = _split_at_spaces(text)
+            head = self._encoded([first])
+        else:
+            parts, head = text.replace("\n", " ").split(" "), []
+        if len(self._recent) > self._max_parts:
+            self._older, self._recent = self._recent, {}
+        recent, older, new = self._recent, self._older, []
+        for part in set(parts):
+            if part not in recent:
+                if part in older:
+                    recent[part] = older[part]
+                else:
+                    new.append(part)
+        recent.update(zip(new, self._encoded([self._lead + part for part in new])))
+        return b"".join([*head, *map(recent.__getitem__, parts)])
+
+
+_encoders: dict[tuple[int, bool], TextEncoder] = {}
+
+
+def worker_encoder(definition: str, spaces_in_tokens: bool) -> TextEncoder:
     """This Python worker's encoder, kept from task to task."""
     key = (hash(definition), spaces_in_tokens)
     if key not in _encoders:
-        _encoders[key] = ChunkEncoder(definition, spaces_in_tokens)
+        _encoders[key] = TextEncoder(definition, spaces_in_tokens)
     return _encoders[key]
