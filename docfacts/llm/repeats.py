@@ -37,6 +37,7 @@ LENGTH = 200
 _TRIGGER = 96
 _BYTES_AT_ONCE = 1 << 19
 _COMMON = 20_000  # phrases with one trigger that one task compares; more are compared by an aggregation
+_PHRASE, _ONCE, _STRINGS = 0, 1, 2
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_CODES = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64)
 
@@ -231,10 +232,11 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     kinds = staged(open_phrases.groupBy("trigger", "variant").agg(
         F.count("*").alias("_times"), F.min(F.struct("key", "start", "n", "common")).alias("first")), "dictionary")
     dictionary = kinds.select("trigger", "first.*", (F.col("_times") == 1).cast("int").alias("single"))
-    runs = found.filter("whole").select(*_RUNS.names).union(
-        open_phrases.join(kinds.filter("_times > 1").select("trigger", "variant"), ["trigger", "variant"])
-        .select(*_RUNS.names)).union(_repeated_suffixes(_with_bytes(keyed, dictionary)))
-    ranges = runs.groupBy("key").agg(F.collect_list(F.struct("start", "n")).alias("ranges"))
+    # Every phrase found counts as repeated unless its document also lists it as occurring once.
+    runs = found.select(*_RUNS.names, F.lit(_PHRASE).alias("kind")).union(
+        dictionary.filter("single = 1").select(*_RUNS.names, F.lit(_ONCE))).union(
+        _repeated_suffixes(_with_bytes(keyed, dictionary)).select(*_RUNS.names, F.lit(_STRINGS)))
+    ranges = runs.groupBy("key").agg(F.collect_list(F.struct("start", "n", "kind")).alias("ranges"))
     return _cut_out(docs, keyed, ranges)
 
 
@@ -246,7 +248,9 @@ def _cut_out(docs: DataFrame, keyed: DataFrame, ranges: DataFrame) -> DataFrame:
     def cut(batch: pa.RecordBatch) -> list[pa.Array]:
         kept, removed = [], []
         for text, runs in zip(raw_texts(batch), batch.column(batch.schema.get_field_index("_ranges")).to_pylist()):
-            own = merged_runs([(r["start"], r["start"] + r["n"] + LENGTH - 1) for r in runs or []])
+            once = {r["start"] for r in runs or [] if r["kind"] == _ONCE}
+            own = merged_runs([(r["start"], r["start"] + r["n"] + LENGTH - 1) for r in runs or []
+                               if r["kind"] == _STRINGS or r["kind"] == _PHRASE and r["start"] not in once])
             edges = [0, *[edge for run in own for edge in run], len(text)]
             kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
             removed.append([{"start": a, "end": b} for a, b in own])

@@ -14,6 +14,7 @@ from array import array
 from tokenizers import Tokenizer
 
 _SPACES = [c for c in map(chr, range(sys.maxunicode + 1)) if c.isspace()]
+_BYTE_SPACE = "\u0120"  # how byte-level vocabularies write a space
 _AFTER_LETTER = re.compile(r"(?<=\S) ")
 
 
@@ -27,8 +28,8 @@ def _split_at_spaces(text: str) -> list[str]:
 class TextEncoder:
     """Ids of texts as little-endian unsigned 32-bit integers.
 
-    ``spaces_in_tokens``: a token may start with the space before its word, as in
-    byte-level BPE; else white space only separates words. Strings of special
+    For BPE over bytes. ``spaces_in_tokens``: a token may start with the space
+    before its word; else white space only separates words. Strings of special
     tokens that occur in a text are ordinary text. At most twice ``max_parts``
     parts are remembered: when that many are new, those not used since the last
     time are forgotten.
@@ -38,6 +39,9 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._lead = " " if spaces_in_tokens else ""
+        normalizer = self._tokenizer.normalizer
+        self._lower = normalizer is not None and normalizer.normalize_str("A") == "a"
+        self._stops: dict[str, bytes] = {"": b""}
         self._max_parts = max_parts
         self._recent: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
@@ -46,6 +50,26 @@ class TextEncoder:
         return [array("I", found.ids).tobytes()
                 for found in self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
 
+    def _learn(self, parts: list[str]) -> None:
+        """Remembers the ids of new parts.
+
+        A plain ASCII word is one pre-token that normalisation at most lowers, and
+        full stops and commas after it are another, so it can go straight to the
+        model, which is several times faster.
+        """
+        others, tokenize, mark = [], self._tokenizer.model.tokenize, _BYTE_SPACE if self._lead else ""
+        for part in parts:
+            word = part.rstrip(".,")
+            if not (word.isascii() and word.isalpha()):
+                others.append(part)
+                continue
+            stops = part[len(word):]
+            if stops not in self._stops:
+                self._stops[stops] = self._encoded([stops])[0]
+            ids = [token.id for token in tokenize(mark + (word.lower() if self._lower else word))]
+            self._recent[part] = array("I", ids).tobytes() + self._stops[stops]
+        self._recent.update(zip(others, self._encoded([self._lead + part for part in others])))
+
     def encode(self, text: str) -> bytes:
         if self._lead:
             first, *parts = _split_at_spaces(text)
@@ -61,7 +85,7 @@ class TextEncoder:
                     recent[part] = older[part]
                 else:
                     new.append(part)
-        recent.update(zip(new, self._encoded([self._lead + part for part in new])))
+        self._learn(new)
         return b"".join([*head, *map(recent.__getitem__, parts)])
 
 

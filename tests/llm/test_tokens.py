@@ -14,7 +14,7 @@ from docfacts.llm.token_files import decode_ids, encode_ids
 from docfacts.llm.tokens import TextEncoder
 
 FILES = [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)]
-PIECES = st.sampled_from([" ", "  ", "\n", "\t", "\x1c", " ", " ", "a", "It's", "ño", "é", "12", "!?", "漢字", "<|x|>"])
+PIECES = st.sampled_from([" ", "  ", "\n", "\t", "\x1c", " ", " ", "a", "Hello", "word.", "end.,", ".", "It's", "ño", "é", "12", "!?", "漢字", "<|x|>"])
 
 
 @pytest.mark.parametrize("name,spaces_in_tokens", FILES)
