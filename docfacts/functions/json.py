@@ -63,7 +63,7 @@ def integer_of(v: Column) -> Column:
     """A JSON integer, or a string of decimal digits, as INT; null otherwise."""
     t = vtype(v)
     return (F.when(t.rlike(_INTEGER_TYPES), F.try_variant_get(v, "$", "int"))
-            .when((t == "STRING") & F.try_variant_get(v, "$", "string").rlike(r"^[0-9]+$"),
+            .when((t == "STRING") & F.try_variant_get(v, "$", "string").rlike(r"^[0-9]+\z"),
                   F.try_variant_get(v, "$", "string").try_cast("int")))
 
 

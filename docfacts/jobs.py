@@ -428,12 +428,17 @@ def kb_build(spark: SparkSession, root: str, page_type: str = "actors", location
 
 # Streaming
 
+def _stream_path(root: str, table: str) -> str:
+    """A pattern that file streams accept for a table stored as one file as well as for a folder of files."""
+    return f"{root}/{table}.parque[t]"
+
+
 def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the request table as a stream to completion; returns the filings table it wrote."""
     work = scratch_dir(spark, "stream-ingest")
     t = _t(spark, root)
-    q = ingest_stream.start_ingest_stream(spark, root, t.filing_docs, t.page_labels, t.extract_payloads,
-                                          f"{work}/tables", f"{work}/checkpoint", file_glob="filing_requests.parquet")
+    q = ingest_stream.start_ingest_stream(spark, _stream_path(root, "filing_requests"), t.filing_docs, t.page_labels,
+                                          t.extract_payloads, f"{work}/tables", f"{work}/checkpoint")
     q.awaitTermination()
     return ingest_stream.stored_filings(spark, f"{work}/tables")
 
@@ -441,8 +446,8 @@ def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
 def request_rate_stream(spark: SparkSession, root: str) -> DataFrame:
     """Requests and distinct URLs per hour and channel, kept by a streaming monitor."""
     work = scratch_dir(spark, "request-rates")
-    q = monitors.start_request_rate_stream(spark, root, f"{work}/out", f"{work}/checkpoint",
-                                           file_glob="filing_requests.parquet")
+    q = monitors.start_request_rate_stream(
+        spark, _stream_path(root, "filing_requests"), f"{work}/out", f"{work}/checkpoint")
     q.awaitTermination()
     return monitors.request_rates(spark, f"{work}/out")
 
@@ -450,8 +455,8 @@ def request_rate_stream(spark: SparkSession, root: str) -> DataFrame:
 def stream_risk_distribution(spark: SparkSession, root: str) -> DataFrame:
     """The category distribution kept current by a streaming aggregation over mention rows."""
     work = scratch_dir(spark, "risk-distribution-stream")
-    q = monitors.start_risk_distribution_stream(spark, root, f"{work}/out", f"{work}/checkpoint",
-                                                file_glob="risk_mentions.parquet")
+    q = monitors.start_risk_distribution_stream(
+        spark, _stream_path(root, "risk_mentions"), f"{work}/out", f"{work}/checkpoint")
     q.awaitTermination()
     return monitors.risk_distribution_current(spark, f"{work}/out")
 

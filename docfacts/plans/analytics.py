@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from docfacts.functions.text import (CANONICAL_CATEGORIES, canonical_category, squeeze_ws, ticker_key,
                                      trim_unicode_ws)
 
-_FOUR_DIGITS = r"^[0-9]{4}$"
+_FOUR_DIGITS = r"^[0-9]{4}\z"
 
 
 def _canonical_rows(mentions: DataFrame) -> DataFrame:

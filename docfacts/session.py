@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from urllib.parse import quote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 _DEFAULT_CONF = {
@@ -65,3 +67,13 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     path = scratch_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_part(df: DataFrame, path: str, column: str, value: str | int) -> None:
+    """Replace the part ``column=value`` of the table at ``path`` by ``df``, by nothing if ``df`` has no rows."""
+    df.drop(column).write.mode("overwrite").parquet(f"{path}/{column}={quote(str(value), safe=' ')}")
+
+
+def is_missing(error: AnalysisException) -> bool:
+    """True if a read failed because its path does not exist; anything else is a fault to report."""
+    return error.getCondition() == "PATH_NOT_FOUND"

@@ -11,26 +11,26 @@ and extraction responses are read whole.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from docfacts.operators.records import flatten_mentions
 from docfacts.plans.ingest import FILING_COLUMNS, url_outcomes, written_records
+from docfacts.session import is_missing, write_part
 from docfacts.sources.tables import SCHEMAS
 
 EPOCH = "epoch"
 
 
-def _write_partition(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").partitionBy(EPOCH).parquet(path)
-
-
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except Exception:  # the table does not exist before the first micro-batch
-        return None
+    except AnalysisException as error:
+        if is_missing(error):  # before the first micro-batch
+            return None
+        raise
 
 
 class IngestBatchWriter:
@@ -47,7 +47,6 @@ class IngestBatchWriter:
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         outcomes = url_outcomes(batch, self.docs, self.labels, self.payloads)
         earlier = _read_or_none(spark, self.path("ingest_status"))
         if earlier is not None:
@@ -57,11 +56,15 @@ class IngestBatchWriter:
         outcomes.write.mode("overwrite").parquet(staged_path)
         staged = spark.read.parquet(staged_path).withColumn(EPOCH, F.lit(epoch_id))
         written = written_records(staged).withColumn(EPOCH, F.lit(epoch_id))
-        _write_partition(written.select(*FILING_COLUMNS, EPOCH), self.path("ai_risk_filings"))
-        _write_partition(flatten_mentions(written).withColumn(EPOCH, F.lit(epoch_id)), self.path("ai_risks"))
-        _write_partition(staged.select("file_url", "status", "mention_rows", EPOCH), self.path("ingest_status"))
-        _write_partition(staged.filter(F.col("status") != "written").select(
-            "file_url", "status", "fetch_problem", "violations", EPOCH), self.path("ingest_rejects"))
+        parts = {
+            "ai_risk_filings": written.select(*FILING_COLUMNS),
+            "ai_risks": flatten_mentions(written),
+            "ingest_rejects": staged.filter(F.col("status") != "written").select(
+                "file_url", "status", "fetch_problem", "violations"),
+            "ingest_status": staged.select("file_url", "status", "mention_rows"),
+        }
+        for table, rows in parts.items():
+            write_part(rows, self.path(table), EPOCH, epoch_id)
 
 
 def start_ingest_stream(spark: SparkSession, requests_path: str, docs: DataFrame, labels: DataFrame,

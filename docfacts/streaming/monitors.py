@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from docfacts.functions.text import request_url
+from docfacts.session import write_part
 from docfacts.sources.tables import SCHEMAS
 
 EPOCH = "epoch"
@@ -24,8 +25,7 @@ class _UpdateWriter:
         self.path = path
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        batch.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        batch.withColumn(EPOCH, F.lit(epoch_id)).write.mode("overwrite").partitionBy(EPOCH).parquet(self.path)
+        write_part(batch, self.path, EPOCH, epoch_id)
 
 
 def _start(agg: DataFrame, output: str, checkpoint: str, available_now: bool) -> StreamingQuery:
