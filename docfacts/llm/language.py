@@ -28,6 +28,7 @@ UNKNOWN = "und"
 _WORD_LETTERS = 24
 _MARK = "▁"  # the vocabulary's sign for the start of a word
 _LEAST = 1e-9  # probability of a letter that no piece covers, and of a piece never seen in a language
+_BASE = 0x9E3779B97F4A7C15  # of the polynomial hash of letters
 _WORDS = re.compile(r"[^\W\d_]+")
 
 
@@ -38,40 +39,71 @@ def _words(text: str) -> list[str]:
     return found
 
 
+@dataclass
+class Span:
+    """Words that have a piece between two of their letters."""
+    start: int
+    end: int
+    words: np.ndarray
+    pieces: np.ndarray
+
+
 class Segmentations:
-    """All ways to cut words into pieces of a vocabulary."""
+    """All ways to cut words into pieces of a vocabulary.
 
-    def __init__(self, pieces: list[str]):
-        self.number = {piece: i for i, piece in enumerate(dict.fromkeys(pieces))}
-        self.unknown = len(self.number)
-        self.longest = max(map(len, self.number), default=1)
+    Pieces are looked up by a 64-bit hash of their letters, for all words of one
+    length at once. A letter that is no piece counts as the piece ``unknown``.
+    """
 
-    def by_length(self, words: list[str]) -> Iterator[tuple[np.ndarray, dict[tuple[int, int], np.ndarray]]]:
-        """For words of each length: their places in ``words``, and the piece between each two of their letters."""
+    def __init__(self, pieces: list[str]):
+        unique = list(dict.fromkeys(pieces))
+        self.unknown = len(unique)
+        self._longest = max(map(len, unique), default=1)
+        hashes = np.zeros(len(unique) + 1, np.uint64)
+        for i, piece in enumerate(unique):
+            hashes[i] = sum(ord(c) * pow(_BASE, len(piece) - 1 - k, 1 << 64) for k, c in enumerate(piece)) % (1 << 64)
+        hashes[-1] = np.iinfo(np.uint64).max  # so that every search ends at a place of the table
+        self._numbers = np.argsort(hashes, kind="stable")
+        self._hashes = hashes[self._numbers]
+        self._likely = np.zeros(1 << 20, bool)  # by the hash's first bits: most strings are no piece
+        self._likely[hashes >> np.uint64(44)] = True
+
+    def by_length(self, words: list[str]) -> Iterator[tuple[np.ndarray, int, list[Span]]]:
+        """For words of each length: their places in ``words``, their length, and their pieces by end."""
         lengths = defaultdict(list)
         for i, word in enumerate(words):
             lengths[len(word) + 1].append(i)
-        get = self.number.get
         for length, at in lengths.items():
-            marked = [_MARK + words[i] for i in at]
-            spans = {}
-            for start in range(length):
-                for end in range(start + 1, min(length, start + self.longest) + 1):
-                    missing = self.unknown if end == start + 1 else -1
-                    spans[start, end] = np.array([get(word[start:end], missing) for word in marked])
-            yield np.array(at), spans
-
-    def forward(self, spans: dict, chances: np.ndarray, row: np.ndarray | None = None) -> list[np.ndarray]:
-        """Summed probability of each word's beginnings, by length; ``chances`` is (pieces, languages).
-
-        With ``row`` each word counts in its own language only.
+            text = "".join([_MARK + words[i] for i in at])
+            letters = np.frombuffer(text.encode("utf-32-le"), "<u4").reshape(-1, length).T.astype(np.uint64)
+            before = np.zeros((length + 1, len(at)), np.uint64)
+            for i in range(length):
+                before[i + 1] = before[i] * np.uint64(_BASE) + letters[i]
+            spans = []
+            for size in range(1, min(length, self._longest) + 1):
+                hashes = before[size:] - before[:-size] * np.uint64(pow(_BASE, size, 1 << 64))
+                start, word = np.nonzero(self._likely[hashes >> np.uint64(44)] | (size == 1))
+                asked = hashes[start, word]
+                place = np.searchsorted(self._hashes, asked)
+                found = self._hashes[place] == asked
+                piece = np.where(found, self._numbers[place], self.unknown)
+                if size > 1:
+                    start, word, piece = start[found], word[found], piece[found]
+                edges = np.searchsorted(start, np.arange(length - size + 2))
+                spans += [Span(i, i + size, word[a:b], piece[a:b]) for i, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
+            yield np.array(at), length, sorted(spans, key=lambda span: span.end)
+
+    def forward(self, n: int, length: int, spans: list[Span], chances: np.ndarray,
+                language: np.ndarray | None = None) -> np.ndarray:
+        """Summed probability of the beginnings of ``n`` words, by length; ``chances`` is (pieces, languages).
+
+        With ``language`` each word counts in its own language only.
         """
-        length = max(end for _, end in spans)
-        first = next(iter(spans.values()))
-        shape = (len(first),) if row is not None else (len(first), chances.shape[1])
-        sums = [np.ones(shape)] + [np.zeros(shape) for _ in range(length)]
-        for (start, end), piece in sorted(spans.items(), key=lambda span: span[0][1]):
-            sums[end] += sums[start] * (chances[piece, row] if row is not None else chances[piece])
+        sums = np.zeros((length + 1, n) if language is not None else (length + 1, n, chances.shape[1]))
+        sums[0] = 1
+        for span in spans:
+            chance = chances[span.pieces] if language is None else chances[span.pieces, language[span.words]]
+            sums[span.end, span.words] += sums[span.start, span.words] * chance
         return sums
 
 
@@ -79,31 +111,32 @@ class Segmentations:
 class LanguageModel:
     languages: list[str]
     pieces: list[str]
-    chances: np.ndarray  # (pieces + unknown + none, languages)
+    chances: np.ndarray  # (pieces and the unknown one, languages)
 
 
 def _expected(segmentations: Segmentations, chances: np.ndarray, words: list[str], language: np.ndarray,
               n: np.ndarray) -> np.ndarray:
     """Expected number of times each piece is used, by language."""
-    used = np.zeros_like(chances)
-    for at, spans in segmentations.by_length(words):
+    places, uses = [], []
+    for at, length, spans in segmentations.by_length(words):
         own = language[at]
-        before = segmentations.forward(spans, chances, own)
-        length = len(before) - 1
-        after = [np.zeros(len(at)) for _ in range(length)] + [np.ones(len(at))]
-        for (start, end), piece in sorted(spans.items(), key=lambda span: -span[0][0]):
-            after[start] += chances[piece, own] * after[end]
-        for (start, end), piece in spans.items():
-            np.add.at(used, (piece, own), n[at] * before[start] * chances[piece, own] * after[end] / before[-1])
-    return used
+        before = segmentations.forward(len(at), length, spans, chances, own)
+        after = np.zeros_like(before)
+        after[length] = n[at] / before[length]
+        for span in sorted(spans, key=lambda span: -span.start):
+            chance = chances[span.pieces, own[span.words]] * after[span.end, span.words]
+            after[span.start, span.words] += chance
+            places.append(span.pieces * chances.shape[1] + own[span.words])
+            uses.append(before[span.start, span.words] * chance)
+    if not places:
+        return np.zeros_like(chances)
+    return np.bincount(np.concatenate(places), np.concatenate(uses), chances.size).reshape(chances.shape)
 
 
 def _normalised(used: np.ndarray) -> np.ndarray:
-    """Probabilities from piece counts; the last row stands for no piece and is 0."""
-    chances = (used + 0.01) / (used[:-1] + 0.01).sum(axis=0)
-    chances = np.maximum(chances, _LEAST)
-    chances[-2] = _LEAST
-    chances[-1] = 0
+    """Probabilities from piece counts; the last row is for letters that are no piece."""
+    chances = np.maximum((used + 0.01) / (used[:-1] + 0.01).sum(axis=0), _LEAST)
+    chances[-1] = _LEAST
     return chances
 
 
@@ -132,7 +165,7 @@ def fit_languages(docs: DataFrame, vocabulary_path: str, rounds: int = ROUNDS) -
     words = staged(known.mapInArrow(count, schema).groupBy("lang", "word").agg(F.sum("n").alias("n")), "language_words")
     languages = sorted(row.lang for row in words.select("lang").distinct().collect())
     number = {lang: i for i, lang in enumerate(languages)}
-    chances = _normalised(np.ones((len(pieces) + 2, len(languages))))
+    chances = _normalised(np.ones((len(pieces) + 1, len(languages))))
     used_schema = StructType([StructField("piece", IntegerType()), StructField("language", IntegerType()),
                               StructField("n", DoubleType())])
     segmentations = context.broadcast(Segmentations(pieces))
@@ -170,8 +203,8 @@ class TextScorer:
         if len(self._place) + len(new) > self._max_words:
             self._place, self._scores, new = {}, self._scores[:0], list(words)
         scores = np.zeros((len(new), len(self.model.languages)))
-        for at, spans in self._segmentations.by_length(new):
-            scores[at] = np.log(self._segmentations.forward(spans, self.model.chances)[-1])
+        for at, length, spans in self._segmentations.by_length(new):
+            scores[at] = np.log(self._segmentations.forward(len(at), length, spans, self.model.chances)[length])
         self._place.update(zip(new, range(len(self._scores), len(self._scores) + len(new))))
         self._scores = np.concatenate([self._scores, scores])
 
