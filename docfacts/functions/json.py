@@ -8,7 +8,7 @@ record rules depend on: a flag must be JSON ``true``/``false``, not the text
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _SCALAR_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\(.*\)|BOOLEAN)$"
@@ -16,7 +16,14 @@ _INTEGER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT)$"
 
 
 def parse(c: Column) -> Column:
-    """Parse JSON text into a VARIANT; invalid JSON or null gives null."""
+    """Parse JSON text into a VARIANT; invalid JSON or null gives null.
+
+    Of a key that an object repeats, the last value counts. Spark takes that
+    rule from the session, so it is set there.
+    """
+    session = SparkSession.getActiveSession()
+    if session is not None:
+        session.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return F.try_parse_json(c)
 
 
@@ -47,13 +54,24 @@ def as_array(v: Column) -> Column:
     return F.when(is_array(v), F.try_variant_get(v, "$", "array<variant>"))
 
 
-def text_of(v: Column, objects_as_json: bool = False) -> Column:
-    """A string as is, a number or boolean as its JSON text; null otherwise.
+def element_text(text: Column, index: int | Column) -> Column:
+    """The JSON text of one element of the JSON array ``text``."""
+    return F.get(F.from_json(text, "array<string>"), index)
+
+
+def text_of(obj: Column, text: Column, name: str, objects_as_json: bool = False) -> Column:
+    """A member of an object: a string as is, a number or boolean as its JSON text; null otherwise.
 
-    With ``objects_as_json`` nested objects and arrays give their JSON text too.
+    ``text`` is the object's own JSON text, read again for numbers only: a
+    VARIANT does not tell 2025.0 from 2025. Spark's JSON functions write a
+    fraction in its shortest form, so 1.50 gives 1.5. With
+    ``objects_as_json`` nested objects and arrays give their JSON text too.
     """
+    v = field(obj, name)
     t = vtype(v)
-    expr = F.when(t == "STRING", F.try_variant_get(v, "$", "string")).when(t.rlike(_SCALAR_TYPES), F.to_json(v))
+    written = F.from_json(text, f"`{name}` string")[name]
+    expr = F.when(t == "STRING", F.try_variant_get(v, "$", "string")).when(
+        t.rlike(_SCALAR_TYPES), F.coalesce(written, F.to_json(v)))
     if objects_as_json:
         expr = expr.when(t.startswith("OBJECT") | t.startswith("ARRAY"), F.to_json(v))
     return expr

@@ -3,7 +3,8 @@
 This is the built-in stand-in for an extraction model. A sentence on a
 selected page is a mention when a term of the risk page class occurs in it;
 its category and severity come from a lexicon of terms with priorities.
-Identity fields come from the cover page and the running page header.
+Identity fields come from the first page that states each, normally the cover
+page, and from the running page header.
 """
 
 from __future__ import annotations
@@ -66,16 +67,13 @@ def _month_quarter() -> Column:
 def _cover_fields(text: Column) -> dict[str, Column]:
     period = r"(?i)ended\s+([A-Za-z]+)\.?\s+\d{1,2},\s*(\d{4})"
     form = F.regexp_extract(text, r"(?m)^\s*FORM\s+(\S+)", 1)
-    month = F.lower(F.substring(F.regexp_extract(text, period, 1), 1, 3))
-    year = F.regexp_extract(text, period, 2)
-    is_annual = form.startswith("10-K")
     return {
         "cover_company": F.regexp_extract(text, r"(?m)^([^\r\n]+)\r?\nTrading symbol:", 1),
         "ticker": F.regexp_extract(text, r"Trading symbol:\s*([A-Za-z0-9.\-]+)", 1),
         "filing_type": form,
         "filing_date": trim_unicode_ws(F.regexp_extract(text, r"Filed:\s*([^\r\n]+)", 1)),
-        "fiscal_year": year,
-        "fiscal_quarter": F.when(~is_annual & (year != ""), _month_quarter()[month]),
+        "fiscal_year": F.regexp_extract(text, period, 2),
+        "period_month": F.lower(F.substring(F.regexp_extract(text, period, 1), 1, 3)),
     }
 
 
@@ -83,31 +81,30 @@ def _nonempty(c: Column) -> Column:
     return F.when(c != "", c)
 
 
-def extract_filing(pages: DataFrame, specs: DataFrame, lexicon: DataFrame, header_pages: tuple[int, ...] = (1,),
+def extract_filing(pages: DataFrame, specs: DataFrame, lexicon: DataFrame,
                    page_class: str = RISK_CLASS) -> DataFrame:
     """Whole filing records from rules: identity fields, flags, count and ordered mentions.
 
     ``pages`` are all pages of the current documents with a boolean column
     ``selected`` marking the pages chosen for extraction. Documents without
     a selected page give no record. One aggregation over the pages collects
-    the cover-page fields, running header and flag words; a second collects
-    the mentions of the selected pages. Only small structs are regrouped per
+    the identity fields (each from the first page that has it), running
+    header and flag words; a second collects the mentions of the selected pages. Only small structs are regrouped per
     document, and both aggregates are partitioned on ``file_url`` for the
     final join.
     """
     sel = F.col("selected")
     cover = _cover_fields(F.col("page_text"))
-    is_header = F.col("page_no").isin(list(header_pages))
     running = F.regexp_extract("page_text", r"^([^|\r\n]+?)\s*\|\s*Form\s", 1)
     tok = token_string("page_text")
     per_page = pages.select(
-        "file_url", sel.alias("_sel"),
-        *[F.when(is_header, _nonempty(v)).alias(k) for k, v in cover.items()],
+        "file_url", "page_no", sel.alias("_sel"),
+        *[_nonempty(v).alias(k) for k, v in cover.items()],
         F.when(sel, _nonempty(running)).alias("_running"),
         F.when(sel, tok).alias("_tok"))
     docs = per_page.groupBy("file_url").agg(
         F.bool_or("_sel").alias("_any"),
-        *[F.max(k).alias(k) for k in cover],
+        *[F.min_by(k, F.when(F.col(k).isNotNull(), F.col("page_no"))).alias(k) for k in cover],
         F.min("_running").alias("running_company"),
         F.bool_or(F.instr("_tok", " strategy ") > 0).alias("_strategy"),
         F.bool_or((F.instr("_tok", " investment ") > 0) | (F.instr("_tok", " investments ") > 0)).alias("_invest"),
@@ -118,10 +115,12 @@ def extract_filing(pages: DataFrame, specs: DataFrame, lexicon: DataFrame, heade
     joined = docs.join(per_doc_mentions, "file_url", "left")
     m = F.transform(F.coalesce("_m", F.array()), lambda x: F.struct(*[x[n].alias(n) for n in MENTION_FIELDS]))
     cats = F.transform(m, lambda x: x["risk_category"])
+    annual = F.coalesce(F.col("filing_type").startswith("10-K"), F.lit(False))
     return joined.select(
         "file_url",
         F.coalesce("running_company", F.initcap("cover_company")).alias("company_name"),
-        F.upper("ticker").alias("ticker"), "filing_type", "filing_date", "fiscal_year", "fiscal_quarter",
+        F.upper("ticker").alias("ticker"), "filing_type", "filing_date", "fiscal_year",
+        F.when(~annual, _month_quarter()[F.col("period_month")]).alias("fiscal_quarter"),
         (F.size(m) > 0).alias("ai_risk_mentioned"),
         m.cast(MENTION_TYPE).alias("mentions"),
         F.size(m).cast("int").alias("num_ai_risk_mentions"),

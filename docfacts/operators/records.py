@@ -50,19 +50,24 @@ def payload_first_record(payloads: DataFrame) -> DataFrame:
              .when(J.is_array(v) & J.is_object(J.element(v, 0)), "list")
              .otherwise("not_a_record"))
     return p.select("parse_id", "file_url", shape.alias("shape"),
-                    F.size(J.as_array(v)).cast("int").alias("list_size"))
+                    F.when(J.is_array(v), F.size(J.as_array(v))).cast("int").alias("list_size"))
 
 
 def _record(v: Column) -> Column:
     return F.when(J.is_object(v), v).when(J.is_array(v) & J.is_object(J.element(v, 0)), J.element(v, 0))
 
 
-def _mentions(rec: Column) -> Column:
+def _mentions(rec: Column, text: Column) -> Column:
     """The object elements of ``ai_risk_mentions`` as structs of four strings; null when absent."""
-    arr = J.as_array(J.field(rec, "ai_risk_mentions"))
-    objs = F.filter(arr, lambda x: J.is_object(x))
-    return F.transform(objs, lambda x: F.struct(*[J.text_of(J.field(x, n), objects_as_json=True).alias(n)
-                                                   for n in MENTION_FIELDS]))
+    listed = F.from_json(text, "ai_risk_mentions string")["ai_risk_mentions"]
+    return mention_structs(J.as_array(J.field(rec, "ai_risk_mentions")), listed)
+
+
+def mention_structs(listed: Column, text: Column) -> Column:
+    """The objects of a list of VARIANTs, whose JSON text is ``text``, as structs of four strings."""
+    found = F.transform(listed, lambda x, i: F.when(J.is_object(x), F.struct(*[
+        J.text_of(x, J.element_text(text, i), n, objects_as_json=True).alias(n) for n in MENTION_FIELDS])))
+    return F.filter(found, lambda x: x.isNotNull())
 
 
 def conform_records(payloads: DataFrame, keep_mentions: bool = False) -> DataFrame:
@@ -74,20 +79,23 @@ def conform_records(payloads: DataFrame, keep_mentions: bool = False) -> DataFra
     """
     base = with_entries(payloads).select(
         "parse_id", "file_url", *[c for c in ("extracted_at",) if c in payloads.columns],
-        _record(_first_entry(F.col("results"))).alias("_rec"))
-    rec = F.col("_rec")
+        _first_entry(F.col("results")).alias("_entry"), F.get("results", 0).alias("_json")).withColumns({
+            "_rec": _record(F.col("_entry")),
+            "_json": F.when(J.is_array(F.col("_entry")), J.element_text(F.col("_json"), 0)).otherwise(F.col("_json")),
+        }).drop("_entry")
+    rec, text = F.col("_rec"), F.col("_json")
     has = rec.isNotNull()
     fields: dict[str, Column] = {}
     for name in TEXT_FIELDS:
-        fields[name] = J.text_of(J.field(rec, name))
+        fields[name] = J.text_of(rec, text, name)
     fields["ai_risk_mentioned"] = J.boolean_of(J.field(rec, "ai_risk_mentioned"))
     fields["num_ai_risk_mentions"] = F.when(has, F.coalesce(J.integer_of(J.field(rec, "num_ai_risk_mentions")), F.lit(0)))
     for name in FLAG_FIELDS:
         fields[name] = F.when(has, F.coalesce(J.boolean_of(J.field(rec, name)), F.lit(False)))
-    mentions = _mentions(rec)
+    mentions = _mentions(rec, text)
     missing = F.filter(F.array(*[F.when(fields[n].isNull(), F.lit(n)) for n in REQUIRED_FIELDS]),
                        lambda x: x.isNotNull())
-    cols = [c for c in base.columns if c != "_rec"]
+    cols = [c for c in base.columns if c not in ("_rec", "_json")]
     staged = base.select(*cols, has.alias("_has"), *[fields[n].alias(n) for n in RECORD_COLUMNS],
                          mentions.alias("mentions"), missing.alias("_missing"))
     violations = F.when(F.col("_has"), F.col("_missing")).otherwise(F.array(F.lit("not_a_record")))

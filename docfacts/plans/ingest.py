@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from docfacts.functions.frames import latest_rows
 from docfacts.functions.text import basename
 from docfacts.operators.classify import RISK_CLASS, latest_answers
-from docfacts.operators.records import RECORD_COLUMNS, conform_records, flatten_mentions, mentions_json
+from docfacts.operators.records import RECORD_COLUMNS, REQUIRED_FIELDS, conform_records, flatten_mentions, mentions_json
 from docfacts.sources.documents import latest_fetch_state
 from docfacts.sources.requests import doc_manifest, requested_urls
 from docfacts.sources.tables import FILINGS_SCHEMA
@@ -171,24 +171,26 @@ def rule_outcomes(requests: DataFrame, docs: DataFrame, specs: DataFrame, lexico
 
     Pages are classified by the term classifier and records are extracted
     from the risk pages by the rule extractor. Outcomes: ``failed`` (no
-    usable fetch), ``no_pages`` (no risk page found) or ``written``.
+    usable fetch), ``no_pages`` (no risk page found), ``invalid`` (a required
+    field was not found) or ``written``. Current texts are stored once, so
+    document bytes are read once for all that is derived from them.
     """
     from docfacts.functions.text import any_term, token_string
     from docfacts.operators.classify import compile_classes
     from docfacts.operators.extract import extract_filing
-    from docfacts.sources.documents import scan_partitions, split_pages
+    from docfacts.session import staged
+    from docfacts.sources.documents import current_fetches, scan_partitions, split_pages
 
     urls = requested_urls(requests)
-    wanted = docs.join(urls, "file_url", "left_semi")
-    fetch = latest_fetch_state(wanted)
-    texts = (wanted.select("doc_id", "file_url", "content")
-             .join(fetch.filter(F.col("problem").isNull()).select("doc_id"), "doc_id", "left_semi")
-             .select("file_url", F.col("content").cast("string").alias("text")))
+    current = staged(current_fetches(docs.join(urls, "file_url", "left_semi")), "current_texts")
+    fetch = current.select("file_url", "doc_id", "problem").dropDuplicates(["file_url"])
+    texts = current.filter(F.col("problem").isNull()).select("file_url", "text")
     keys = dict(compile_classes(specs)).get(page_class, [])
     pages = split_pages(texts, scan_partitions(docs)).withColumn("selected", any_term(token_string("page_text"), keys))
     records = extract_filing(pages, specs, lexicon)
+    incomplete = F.exists(F.array(*[F.col(name).isNull() for name in REQUIRED_FIELDS]), lambda missing: missing)
     status = (F.when(F.col("doc_id").isNull() | F.col("problem").isNotNull(), "failed")
-              .when(F.col("_rec").isNull(), "no_pages").otherwise("written"))
+              .when(F.col("_rec").isNull(), "no_pages").when(incomplete, "invalid").otherwise("written"))
     joined = (urls.join(fetch, "file_url", "left")
               .join(records.withColumn("_rec", F.lit(True)), "file_url", "left"))
     return joined.select(

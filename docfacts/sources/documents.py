@@ -77,16 +77,23 @@ def latest_fetch_state(docs: DataFrame) -> DataFrame:
     return agg.select("file_url", F.col("_l.doc_id").alias("doc_id"), F.col("_l.problem").alias("problem"))
 
 
-def current_texts(docs: DataFrame) -> DataFrame:
-    """The decoded text of each URL's current fetch, for URLs whose current fetch is usable.
+def current_fetches(docs: DataFrame) -> DataFrame:
+    """Each URL's current fetch: file_url, doc_id, problem (null when usable) and text (null unless usable).
 
     The latest doc_id per URL is found on narrow columns, then joined back on
-    doc_id, so document bytes are shuffled at most once (AQE broadcasts the
-    key side at run time when it is small).
+    doc_id, so document bytes are read once and shuffled at most once (AQE
+    broadcasts the key side at run time when it is small).
     """
-    keys = latest_fetch_state(docs).filter(F.col("problem").isNull()).select("doc_id")
-    return (docs.select("doc_id", "file_url", "content").join(keys, "doc_id", "left_semi")
-            .select("file_url", F.col("content").cast("string").alias("text")))
+    problem = content_problem(F.col("content"))
+    latest = latest_fetch_ids(docs).select("doc_id")
+    return docs.select("doc_id", "file_url", "content").join(latest, "doc_id", "left_semi").select(
+        "file_url", "doc_id", problem.alias("problem"),
+        F.when(problem.isNull(), F.col("content").cast("string")).alias("text"))
+
+
+def current_texts(docs: DataFrame) -> DataFrame:
+    """The decoded text of each URL's current fetch, for URLs whose current fetch is usable."""
+    return current_fetches(docs).filter(F.col("problem").isNull()).select("file_url", "text")
 
 
 def scan_partitions(df: DataFrame) -> int:

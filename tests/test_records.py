@@ -133,3 +133,15 @@ def test_rejects_tables(spark, tmp_path):
     assert [r["doc_id"] for r in ok.collect()] == [1]
     reasons = {r["doc_id"]: r["reason"] for r in spark.read.parquet(str(tmp_path / "doc_rejects")).collect()}
     assert reasons == {2: "invalid_utf8", 3: "no_content"}
+
+
+def test_fractions_keep_their_point_and_the_last_of_repeated_keys_counts(spark):
+    # Made-up payloads for the test.
+    text = with_(fiscal_year="Y", ai_risk_mentions="M").replace('"Y"', "2025.0").replace(
+        '"M"', '[7, {"risk_category": 4.0, "citation": 3}, {"risk_category": "x"}]')
+    repeated = json.dumps(GOOD)[:-1] + ', "ticker": "LAST", "ai_strategy_mentioned": "true"}'
+    got = conform(spark, [[text], [f"[{text}, 3]"], [repeated]])
+    for name in ("p0", "p1"):
+        assert got[name]["fiscal_year"] == "2025.0"
+        assert [(m["risk_category"], m["citation"]) for m in got[name]["mentions"]] == [("4.0", "3"), ("x", None)]
+    assert got["p2"]["valid"] and got["p2"]["ticker"] == "LAST" and not got["p2"]["ai_strategy_mentioned"]

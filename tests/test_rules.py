@@ -60,6 +60,21 @@ def test_extract_mentions_sentences_categories_and_citations(spark, specs, lexic
     assert [g[0] for g in got] == [2, 3, 4, 5, 6]
 
 
+def test_filing_fields_come_from_the_first_page_that_has_them(spark, specs, lexicon):
+    # A made-up filing for the test, with a blank first page.
+    cover = "FORM 10-Q\nFor the quarter ended May 31, 2025\nACME CORP\nTrading symbol: acm\nFiled: June 3, 2025\n"
+    pages = spark.createDataFrame([
+        ("u", 1, "", False), ("u", 2, cover, False),
+        ("u", 3, "AI may cause an outage. Revenue for the year ended June 30, 2019 fell. Our strategy holds.", True),
+        ("v", 1, cover, False)], "file_url string, page_no int, page_text string, selected boolean")
+    row, = extract.extract_filing(pages, specs, lexicon).collect()
+    assert (row["file_url"], row["company_name"], row["ticker"], row["filing_type"], row["filing_date"],
+            row["fiscal_year"], row["fiscal_quarter"]) == ("u", "Acme Corp", "ACM", "10-Q", "June 3, 2025", "2025", "Q2")
+    assert (row["ai_risk_mentioned"], row["num_ai_risk_mentions"], row["ai_strategy_mentioned"],
+            row["ai_investment_mentioned"]) == (True, 1, True, False)
+    assert [tuple(m) for m in row["mentions"]] == [("Operational", "AI may cause an outage.", None, "p. 3")]
+
+
 def test_mentions_json_round_trips_mention_rows(spark, sf001):
     flat = jobs.mentions_flatten(spark, sf001).collect()
     by_url = {}
