@@ -1,8 +1,9 @@
 """Jobs: each reads the tables it needs from a folder of Parquet tables and runs one analysis.
 
 Every job has the signature ``job(spark, root) -> DataFrame``; ``root`` is a
-folder holding ``<table>.parquet`` for the tables named in the job. Jobs
-return lazy DataFrames; nothing is collected to the driver.
+folder holding ``<table>.parquet`` for the tables named in the job. Jobs that
+store tables write below ``location``, by default a new folder below the
+session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from docfacts.operators import backends, classify, extract, learned, quality, records
 from docfacts.operators.similarity import near_duplicates
 from docfacts.plans import analytics, ingest, knowledge, reports
-from docfacts.session import scratch_dir
+from docfacts.plans.store import FilingStore
+from docfacts.session import scratch_dir, staged
 from docfacts.streaming import ingest_stream, monitors
 from docfacts.sources import documents, requests
 from docfacts.sources.tables import Tables
@@ -47,8 +49,10 @@ def request_backlog(spark: SparkSession, root: str) -> DataFrame:
 
 
 def doc_load(spark: SparkSession, root: str) -> DataFrame:
-    """Every fetch decoded to text, or marked failed with a reason."""
-    return documents.doc_load(_t(spark, root).filing_docs)
+    """Every fetch decoded to text, or marked failed with a reason; failed ones are also stored as rejects."""
+    docs = _t(spark, root).filing_docs
+    documents.doc_rejects(documents.doc_load(docs)).write.parquet(scratch_dir(spark, "rejects/documents"))
+    return documents.doc_load(docs)
 
 
 def doc_latest(spark: SparkSession, root: str) -> DataFrame:
@@ -137,8 +141,10 @@ def payload_first_record(spark: SparkSession, root: str) -> DataFrame:
 
 
 def record_conform(spark: SparkSession, root: str) -> DataFrame:
-    """Each response's first entry conformed to the filing record."""
-    return records.record_conform(_t(spark, root).extract_payloads)
+    """Each response's first entry conformed to the filing record; invalid ones are also stored as rejects."""
+    conformed = staged(records.record_conform(_t(spark, root).extract_payloads), "conformed")
+    records.record_rejects(conformed).write.parquet(scratch_dir(spark, "rejects/records"))
+    return conformed
 
 
 def record_split(spark: SparkSession, root: str) -> DataFrame:
@@ -157,14 +163,33 @@ def _ingest_inputs(t: Tables) -> tuple[DataFrame, DataFrame, DataFrame, DataFram
     return t.filing_requests, t.filing_docs, t.page_labels, t.extract_payloads
 
 
+def _filing_store(spark: SparkSession, t: Tables, location: str | None) -> FilingStore:
+    """The filing store at ``location``; a new one takes over the stored filings and mentions."""
+    store = FilingStore(spark, location or scratch_dir(spark, "filing-store"))
+    if store.current_snapshot() is None:
+        store.append(run_id="taken-over", ai_risk_filings=t.risk_filings, ai_risks=t.risk_mentions)
+    return store
+
+
 def ingest_report(spark: SparkSession, root: str) -> DataFrame:
     """One ingestion outcome per requested URL."""
     return ingest.ingest_report(*_ingest_inputs(_t(spark, root)))
 
 
-def ingest_filings(spark: SparkSession, root: str) -> DataFrame:
-    """Filing rows of a batch ingestion over all requests."""
-    return ingest.ingest_filings(*_ingest_inputs(_t(spark, root)))
+def ingest_filings(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Ingest all requests into a filing store; returns its filing rows."""
+    location = location or scratch_dir(spark, "filing-store")
+    ingest.run_ingestion(spark, *_ingest_inputs(_t(spark, root)), location)
+    return FilingStore(spark, location).filings().select(*ingest.FILING_COLUMNS)
+
+
+def ingest_and_report(spark: SparkSession, root: str, choice: str | int = "risk-distribution",
+                      location: str | None = None) -> DataFrame:
+    """Ingest all requests on top of the stored tables, then run a report on the result."""
+    t = _t(spark, root)
+    store = _filing_store(spark, t, location)
+    ingest.run_ingestion(spark, *_ingest_inputs(t), store.location)
+    return reports.report_by_name(store.filings(), store.mentions(), choice)
 
 
 def mentions_flatten(spark: SparkSession, root: str) -> DataFrame:
@@ -177,16 +202,20 @@ def mentions_json(spark: SparkSession, root: str) -> DataFrame:
     return ingest.mentions_json_rows(*_ingest_inputs(_t(spark, root)))
 
 
-def ingest_skip_existing(spark: SparkSession, root: str) -> DataFrame:
-    """Ingestion outcomes with already-stored URLs skipped."""
+def ingest_skip_existing(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Ingest the requested URLs that are not stored yet; returns the outcome of every requested URL."""
     t = _t(spark, root)
-    return ingest.ingest_skip_existing(*_ingest_inputs(t), t.risk_filings)
+    store = _filing_store(spark, t, location)
+    return ingest.run_ingestion(spark, *_ingest_inputs(t), store.location, skip_existing=True)
 
 
-def upsert_filings(spark: SparkSession, root: str) -> DataFrame:
-    """The stored filings table after merging a batch ingestion into it."""
+def upsert_filings(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Merge a batch ingestion into the stored filings and mentions; returns the filings after it."""
     t = _t(spark, root)
-    return ingest.upsert_filings(ingest.ingest_filings(*_ingest_inputs(t)), t.risk_filings)
+    store = _filing_store(spark, t, location)
+    new = staged(ingest.written_records(ingest.url_outcomes(*_ingest_inputs(t))), "written_records")
+    ingest.merge_filings(spark, new, records.flatten_mentions(new), store.location)
+    return store.filings().select(*ingest.FILING_COLUMNS)
 
 
 def doc_errors(spark: SparkSession, root: str) -> DataFrame:
@@ -313,6 +342,17 @@ def near_duplicate_mentions(spark: SparkSession, root: str) -> DataFrame:
                                          F.col("text_b").alias("description_b"), "jaccard")
 
 
+def filings_by_form(spark: SparkSession, root: str) -> DataFrame:
+    """Filings and mean mentions per filing type, amendments apart."""
+    return analytics.filings_by_form(_t(spark, root).risk_filings)
+
+
+def risk_statement_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Risk statements that companies added or dropped against the same period a year before."""
+    t = _t(spark, root)
+    return analytics.risk_statement_changes(ingest.ingest_filings(*_ingest_inputs(t)), extract_mentions(spark, root))
+
+
 def category_variants(spark: SparkSession, root: str) -> DataFrame:
     """Stored categories that are not canonical."""
     return analytics.category_variants(_t(spark, root).risk_mentions)
@@ -332,14 +372,17 @@ def company_alias_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 # Repairs of the stored tables
 
-def filings_dedup(spark: SparkSession, root: str) -> DataFrame:
-    """The stored filings reduced to one current row per URL."""
-    return quality.filings_dedup(_t(spark, root).risk_filings)
+def filings_dedup(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Reduce the stored filings to one current row per URL; returns the filings after it."""
+    store = _filing_store(spark, _t(spark, root), location)
+    quality.rewrite_deduplicated(spark, store.location)
+    return store.filings().select(*quality.FILINGS_TABLE_COLUMNS)
 
 
 def filings_validate(spark: SparkSession, root: str) -> DataFrame:
-    """Stored filing rows with schema violations."""
-    return quality.filings_validate(_t(spark, root).risk_filings)
+    """Stored filing rows with schema violations; the whole rows go to a quarantine table."""
+    return quality.quarantine_invalid(_t(spark, root).risk_filings, scratch_dir(spark, "quarantine")).select(
+        "file_url", "loaded_at", "violations")
 
 
 def mention_count_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -348,10 +391,9 @@ def mention_count_audit(spark: SparkSession, root: str) -> DataFrame:
     return quality.mention_count_audit(t.risk_filings, t.risk_mentions)
 
 
-def mentions_backfill(spark: SparkSession, root: str) -> DataFrame:
-    """Mention rows rebuilt for stored filings that lack them."""
-    t = _t(spark, root)
-    return quality.mentions_backfill(t.risk_filings, t.risk_mentions)
+def mentions_backfill(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Rebuild and store mention rows of stored filings that lack them; returns the added rows."""
+    return quality.append_backfill(spark, _filing_store(spark, _t(spark, root), location).location)
 
 
 def filing_date_normalize(spark: SparkSession, root: str) -> DataFrame:
@@ -367,8 +409,24 @@ def citation_check(spark: SparkSession, root: str) -> DataFrame:
     return quality.citation_check(t.risk_mentions, counts)
 
 
+def mention_page_density(spark: SparkSession, root: str) -> DataFrame:
+    """Mentions for each risk-factor page, and mentions that cite other pages, per document."""
+    t = _t(spark, root)
+    return ingest.mention_page_density(t.page_labels, t.extract_payloads)
+
+
+def mention_evidence(spark: SparkSession, root: str) -> DataFrame:
+    """How well the pages of its document support each extracted mention."""
+    return ingest.mention_evidence(mentions_flatten(spark, root), doc_pages(spark, root))
+
+
 # Knowledge base
 
+def doc_index(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Index the current documents as embedded passages with their page; returns the stored index."""
+    return knowledge.index_documents(spark, doc_pages(spark, root), location or scratch_dir(spark, "document-index"))
+
+
 def kb_select_pages(spark: SparkSession, root: str, page_type: str = "actors") -> DataFrame:
     """Current stored pages of one page type."""
     return knowledge.kb_select_pages(_t(spark, root).kb_pages, page_type)

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+from docfacts.session import staged
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -70,22 +72,40 @@ def jaccard(a: Column, b: Column) -> Column:
     return (F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))).cast("double")
 
 
+def _candidate_pairs(keys: DataFrame, block_rows: int) -> DataFrame:
+    """Pairs ``_a`` < ``_b`` of ids that agree in some element of ``_keys``, each pair once.
+
+    A text in a large bucket goes to one of the bucket's blocks and meets all of
+    the bucket's texts there, so several tasks share the bucket. A pair counts
+    in the first band that it shares only.
+    """
+    banded = keys.select("_id", "_keys", F.posexplode("_keys").alias("_band", "_bucket"))
+    sizes = banded.groupBy("_band", "_bucket").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select(
+        "_band", "_bucket", F.ceil(F.col("_n") / block_rows).cast("int").alias("_blocks"))
+    shared = banded.join(sizes, ["_band", "_bucket"])
+    left = shared.select("_band", "_bucket", F.pmod(F.xxhash64("_id"), F.col("_blocks")).cast("int").alias("_block"),
+                         F.col("_id").alias("_a"), F.col("_keys").alias("_ka"))
+    right = shared.select("_band", "_bucket", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_block"),
+                          F.col("_id").alias("_b"), F.col("_keys").alias("_kb"))
+    first_shared = F.array_position(F.zip_with("_ka", "_kb", lambda a, b: a == b), True) - 1
+    return left.join(right, ["_band", "_bucket", "_block"]).filter(
+        (F.col("_a") < F.col("_b")) & (first_shared == F.col("_band"))).select("_a", "_b")
+
+
 def near_duplicates(texts: DataFrame, threshold: float = 0.8, bands: int = 10, rows: int = 5,
-                    width: int = 3, seed: int = 11) -> DataFrame:
+                    width: int = 3, seed: int = 11, block_rows: int = 2000) -> DataFrame:
     """Pairs of distinct texts (column ``text``) with shingle Jaccard similarity at least ``threshold``.
 
-    Output: text_a < text_b by code point, and the exact ``jaccard``.
+    Output: text_a < text_b by code point, and the exact ``jaccard``. A bucket of
+    more than ``block_rows`` texts is compared in blocks of that size.
     """
     words = texts.select("text").distinct().select("text", F.split("text", " ").alias("_w"))
     docs = words.select("text", F.xxhash64("text").alias("_id"), shingles(F.col("_w"), width).alias("_sh"))
     signed = docs.select("_id", minhash_signature(F.transform("_sh", lambda s: F.xxhash64(s)),
                                                   F.lit(bands * rows), F.lit(seed)).alias("_mh"))
-    band_keys = F.array(*[F.struct(F.lit(b).alias("band"), F.xxhash64(F.slice("_mh", b * rows + 1, rows)).alias("bucket"))
-                          for b in range(bands)])
-    keyed = signed.select("_id", F.explode(band_keys).alias("_k")).select("_id", "_k.band", "_k.bucket")
-    left = keyed.withColumnRenamed("_id", "_a")
-    right = keyed.withColumnRenamed("_id", "_b")
-    cand = left.join(right, ["band", "bucket"]).filter(F.col("_a") < F.col("_b")).select("_a", "_b").distinct()
+    keys = staged(signed.select("_id", F.array(*[F.xxhash64(F.slice("_mh", b * rows + 1, rows)) for b in range(bands)])
+                                .alias("_keys")), "minhash_bands")
+    cand = _candidate_pairs(keys, block_rows)
     a = docs.select(F.col("_id").alias("_a"), F.col("text").alias("_ta"), F.col("_sh").alias("_sa"))
     b = docs.select(F.col("_id").alias("_b"), F.col("text").alias("_tb"), F.col("_sh").alias("_sb"))
     scored = cand.join(a, "_a").join(b, "_b").select(

@@ -129,6 +129,44 @@ def boilerplate_descriptions(mentions: DataFrame, min_companies: int = 3) -> Dat
             .filter(F.col("companies") >= min_companies))
 
 
+def filings_by_form(filings: DataFrame) -> DataFrame:
+    """Filings and mean mention count per form; amendments ('/A' at the end of the type) count apart."""
+    text = F.upper(F.regexp_replace("filing_type", r"(?U)\s+", ""))
+    form = F.regexp_replace(text, r"/A\z", "")
+    return filings.groupBy(
+        F.when(form != "", form).alias("form"), F.coalesce(text.endswith("/A"), F.lit(False)).alias("amended")).agg(
+        F.count(F.lit(1)).alias("filings"), F.avg("num_ai_risk_mentions").alias("avg_risk_mentions"))
+
+
+def risk_statement_changes(filings: DataFrame, statements: DataFrame) -> DataFrame:
+    """Risk statements that a company added or dropped against its filings for the same period a year before.
+
+    ``statements`` has ``file_url``, ``risk_description`` and ``risk_category``.
+    Every period takes part twice, as its own year's and as the next year's
+    past, so one aggregation compares them all without a self-join.
+    """
+    quarter = F.upper(trim_unicode_ws("fiscal_quarter"))
+    periods = filings.select(
+        "file_url", ticker_key("ticker").alias("ticker"), "fiscal_year", quarter.alias("fiscal_quarter")).filter(
+        (F.col("ticker") != "") & F.col("fiscal_year").rlike(_FOUR_DIGITS)
+        & F.coalesce(F.col("fiscal_quarter").isin("Q1", "Q2", "Q3", "Q4"), F.lit(True))).withColumn(
+        "_year", F.explode(F.array(F.struct(F.col("fiscal_year").cast("int").alias("year"), F.lit(True).alias("now")),
+                                   F.struct((F.col("fiscal_year").cast("int") + 1).alias("year"), F.lit(False).alias("now"))))
+    ).select("file_url", "ticker", "fiscal_quarter", "_year.*")
+    group = ["ticker", "year", "fiscal_quarter"]
+    now, before = F.bool_or("now").alias("_now"), F.bool_or(~F.col("now")).alias("_before")
+    compared = periods.groupBy(*group).agg(now, before).filter("_now AND _before").select(
+        F.col("ticker").alias("_t"), F.col("year").alias("_y"), F.col("fiscal_quarter").alias("_q"))
+    said = statements.select("file_url", normalized_description().alias("statement"), "risk_category").filter(
+        F.col("statement").isNotNull())
+    changed = periods.join(said, "file_url").groupBy(*group, "statement").agg(
+        now, before, F.min("risk_category").alias("risk_category")).filter(F.col("_now") != F.col("_before"))
+    return changed.join(compared, (F.col("ticker") == F.col("_t")) & (F.col("year") == F.col("_y"))
+                        & F.col("fiscal_quarter").eqNullSafe(F.col("_q")), "left_semi").select(
+        "ticker", F.lpad(F.col("year").cast("string"), 4, "0").alias("fiscal_year"), "fiscal_quarter", "statement",
+        F.when(F.col("_now"), "added").otherwise("dropped").alias("change"), "risk_category")
+
+
 def category_variants(mentions: DataFrame) -> DataFrame:
     """Stored categories that are not exactly canonical, with the canonical name they stand for."""
     return (mentions.filter(F.col("risk_category").isNotNull() & ~F.col("risk_category").isin(CANONICAL_CATEGORIES))
@@ -231,6 +269,14 @@ SELECT description, COUNT(DISTINCT t) AS companies, COUNT(*) AS mentions
 FROM n WHERE description IS NOT NULL AND description <> '' GROUP BY description HAVING COUNT(DISTINCT t) >= 3
 """
 
+FILINGS_BY_FORM_SQL = """
+WITH t AS (SELECT upper(regexp_replace(filing_type, '[\\s\\x{00A0}]+', '', 'g')) AS f, num_ai_risk_mentions AS n
+           FROM risk_filings)
+SELECT NULLIF(regexp_replace(f, '/A$', ''), '') AS form, coalesce(f LIKE '%/A', false) AS amended,
+       COUNT(*) AS filings, AVG(n) AS avg_risk_mentions
+FROM t GROUP BY 1, 2
+"""
+
 CATEGORY_VARIANTS_SQL = f"""
 SELECT risk_category, {_CANONICAL_SQL} AS canonical, COUNT(*) AS mentions FROM risk_mentions
 WHERE risk_category IS NOT NULL

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docfacts.functions.frames import latest_rows
-from docfacts.functions.text import basename
-from docfacts.operators.classify import RISK_CLASS, latest_answers
+from docfacts.functions.text import basename, tokens
+from docfacts.operators.classify import CLASS_PAGES_SQL, RISK_CLASS, class_pages, latest_answers
 from docfacts.operators.records import RECORD_COLUMNS, REQUIRED_FIELDS, conform_records, flatten_mentions, mentions_json
 from docfacts.sources.documents import latest_fetch_state
 from docfacts.sources.requests import doc_manifest, requested_urls
@@ -112,10 +112,9 @@ def ingest_skip_existing(requests: DataFrame, docs: DataFrame, labels: DataFrame
 
 
 def upsert_filings(new_rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """The stored filings after a merge: re-ingested URLs lose all stored rows, new rows are added once."""
-    new = new_rows.select(*FILING_COLUMNS)
-    kept = stored.select(*FILING_COLUMNS).join(new.select("file_url"), "file_url", "left_anti")
-    return kept.unionByName(new)
+    """Stored rows after a merge: URLs of ``new_rows`` lose all their stored rows, the new rows are added once."""
+    kept = stored.join(new_rows.select("file_url"), "file_url", "left_anti")
+    return kept.select(*new_rows.columns).unionByName(new_rows)
 
 
 def doc_errors(requests: DataFrame, docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -236,17 +235,21 @@ def run_ingestion(spark: SparkSession, requests: DataFrame, docs: DataFrame, lab
 
 def merge_filings(spark: SparkSession, new_filings: DataFrame, new_mentions: DataFrame, location: str) -> int:
     """Merge a batch into the store: URLs in the batch lose all stored filing and mention rows, and the
-    batch's rows are added once. Both tables switch together; rerunning the merge changes nothing."""
+    batch's rows are added once. Both tables switch together. A row that is stored already keeps its time
+    of loading, so rerunning the merge changes nothing."""
     from docfacts.plans.store import FilingStore
 
     store = FilingStore(spark, location)
     store.ensure_tables()
     urls = new_filings.select("file_url").distinct()
-    filings = store.filings().join(urls, "file_url", "left_anti").unionByName(
-        new_filings.select(*FILING_COLUMNS).withColumn("loaded_at", F.current_timestamp()))
+    row = F.xxhash64(*FILING_COLUMNS).alias("_row")
+    known = store.filings().join(urls, "file_url", "left_semi").groupBy("file_url", row).agg(
+        F.min("loaded_at").alias("_loaded_at"))
+    dated = new_filings.select(*FILING_COLUMNS, row).join(known, ["file_url", "_row"], "left").select(
+        *FILING_COLUMNS, F.coalesce("_loaded_at", F.current_timestamp()).alias("loaded_at"))
     mentions = store.mentions().join(urls, "file_url", "left_anti").unionByName(
         new_mentions.select(*store.mentions().columns))
-    return store.rewrite(ai_risk_filings=filings, ai_risks=mentions)
+    return store.rewrite(ai_risk_filings=upsert_filings(dated, store.filings()), ai_risks=mentions)
 
 
 # DuckDB statements of what the ingestion queries return, over views named after the tables.
@@ -391,6 +394,52 @@ def mention_agreement(rule_mentions: DataFrame, outcomes: DataFrame) -> DataFram
         "file_url", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("both", "rule_only", "service_only")])
 
 
+def cited_pages(citation: F.Column) -> F.Column:
+    """Every run of digits in a citation, as text without leading zeros, so that no number is too large."""
+    return F.transform(F.regexp_extract_all(citation, F.lit("[0-9]+"), F.lit(0)),
+                       lambda digits: F.regexp_replace(digits, "^0+(?=[0-9])", ""))
+
+
+def mention_page_density(labels: DataFrame, payloads: DataFrame, page_class: str = RISK_CLASS) -> DataFrame:
+    """Per document, its mentions for each page of ``page_class``, and those that cite a page outside the class."""
+    answered = latest_answers(labels).select("file_url")
+    pages = class_pages(labels).filter(F.col("page_class") == page_class).groupBy("file_url").agg(
+        F.collect_set(F.col("page_no").cast("string")).alias("_pages"))
+    empty = F.array().cast("array<string>")
+    valid = conform_records(latest_payloads(payloads), keep_mentions=True).filter("valid").select("file_url", "mentions")
+    listed = valid.join(answered, "file_url", "left_semi").join(pages, "file_url", "left").select(
+        "file_url", F.coalesce("_pages", empty).alias("_pages"),
+        F.coalesce(F.transform("mentions", lambda m: F.coalesce(cited_pages(m["citation"]), empty)),
+                   F.array().cast("array<array<string>>")).alias("_cited"))
+    n, n_pages = F.size("_cited").cast("long"), F.size("_pages").cast("long")
+    outside = F.filter("_cited", lambda cited: F.size(F.array_except(cited, F.col("_pages"))) > 0)
+    return listed.select(
+        "file_url", n.alias("mentions"), n_pages.alias("risk_pages"),
+        F.when(n_pages > 0, n / n_pages).alias("density"), F.size(outside).cast("long").alias("unselected"))
+
+
+def mention_evidence(mentions: DataFrame, pages: DataFrame) -> DataFrame:
+    """How well each mention's words are found on the pages it cites, and on the page that has most of them.
+
+    Support is the share of the description's distinct tokens that a page has.
+    A mention meets the pages of its own document only, and is reduced to one
+    row before anything is shuffled again.
+    """
+    said = mentions.select("file_url", "mention_no", F.array_distinct(tokens("risk_description")).alias("_said"),
+                           cited_pages(F.col("citation")).alias("_cited"))
+    shown = pages.select("file_url", "page_no", F.array_distinct(tokens("page_text")).alias("_shown"))
+    support = F.when(F.size("_said") > 0, F.size(F.array_intersect("_said", "_shown")) / F.size("_said"))
+    cited = F.array_contains("_cited", F.col("page_no").cast("string"))
+    best = said.join(shown, "file_url", "left").select(
+        "file_url", "mention_no", "page_no", support.alias("_support"), cited.alias("_is_cited")).groupBy(
+        "file_url", "mention_no").agg(
+        F.max(F.when(F.col("_is_cited"), F.col("_support"))).alias("cited_support"),
+        F.max(F.struct("_support", (-F.col("page_no")).alias("_page"))).alias("_best"))
+    return best.select("file_url", "mention_no", "cited_support",
+                       F.when(F.col("_best._support") > 0, -F.col("_best._page")).cast("int").alias("best_page"),
+                       F.col("_best._support").alias("best_support"))
+
+
 def _written_filings_sql() -> str:
     fields = ("risk_category", "risk_description", "severity_indicator", "citation")
     obj = "{" + ", ".join(f"'{n}': {_mention_field_sql(n)}" for n in fields) + "}"
@@ -422,3 +471,25 @@ SELECT file_url, source_file, company_name, ticker, filing_type, filing_date, fi
 FROM risk_filings WHERE file_url NOT IN (SELECT file_url FROM new_rows)
 UNION ALL SELECT * FROM new_rows
 """
+
+INGEST_AND_REPORT_SQL = f"""
+WITH added AS ({MENTIONS_FLATTEN_SQL})
+SELECT risk_category, COUNT(*) AS total_mentions, COUNT(DISTINCT company_name) AS companies_mentioning
+FROM (SELECT risk_category, company_name FROM risk_mentions UNION ALL SELECT risk_category, company_name FROM added) t
+WHERE risk_category IS NOT NULL GROUP BY risk_category
+"""
+
+MENTION_PAGE_DENSITY_SQL = _ingest_sql() + f""",
+pages AS (SELECT file_url, list(DISTINCT CAST(page_no AS HUGEINT)) AS pages FROM ({CLASS_PAGES_SQL}) t
+          WHERE page_class = 'risk_factors' GROUP BY file_url),
+listed AS (
+  SELECT file_url, list_transform(list_filter(CASE WHEN json_type(rec, '$.ai_risk_mentions') = 'ARRAY'
+           THEN CAST(json_extract(rec, '$.ai_risk_mentions') AS JSON[]) ELSE [] END, lambda x: json_type(x) = 'OBJECT'),
+           lambda m: list_transform(regexp_extract_all(coalesce({_mention_field_sql("citation")}, ''), '[0-9]+'),
+                                    lambda d: CAST(d AS HUGEINT))) AS cited
+  FROM conf WHERE valid AND file_url IN (SELECT file_url FROM page_labels WHERE error IS NULL))
+SELECT l.file_url, len(cited) AS mentions, coalesce(len(pages), 0) AS risk_pages, len(cited) / len(pages) AS density,
+       len(list_filter(cited, lambda c: len(list_filter(c, lambda d: NOT list_contains(coalesce(pages, []), d))) > 0))
+         AS unselected
+FROM listed l LEFT JOIN pages p ON p.file_url = l.file_url
+"""
