@@ -236,7 +236,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     runs = found.select(*_RUNS.names, F.lit(_PHRASE).alias("kind")).union(
         dictionary.filter("single = 1").select(*_RUNS.names, F.lit(_ONCE))).union(
         _repeated_suffixes(_with_bytes(keyed, dictionary)).select(*_RUNS.names, F.lit(_STRINGS)))
-    ranges = runs.groupBy("key").agg(F.collect_list(F.struct("start", "n", "kind")).alias("ranges"))
+    # A set: rows that repeat a document have the same runs, which count once however many there are.
+    ranges = runs.groupBy("key").agg(F.collect_set(F.struct("start", "n", "kind")).alias("ranges"))
     return _cut_out(docs, keyed, ranges)
 
 
