@@ -42,7 +42,7 @@ _BASE = 0x9E3779B97F4A7C15
 _BYTE_CODES = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 _PHRASES = StructType([StructField("key", LongType()), StructField("trigger", LongType()),
-                       StructField("variant", IntegerType()), StructField("start", IntegerType()),
+                       StructField("variant", LongType()), StructField("start", IntegerType()),
                        StructField("n", IntegerType())])
 _RUNS = StructType([StructField("key", LongType()), StructField("start", IntegerType()), StructField("n", IntegerType())])
 
@@ -95,11 +95,12 @@ def find_phrases(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     start, n = start[kept], n[kept]
     last = start + n + LENGTH - 1 - 128
     whole = hashes[128]
-    variant = (whole[start] * _power(3) + whole[last] * _power(5) + whole[(start + last) // 2] * _power(7)
-               + n.astype(np.uint64) * _power(9))
+    variant = n.astype(np.uint64)
+    for part in (start, (start + last) // 2, last):
+        # Shifted bits keep the sum from being linear, or bytes that change places could leave it as it was.
+        variant = (variant ^ variant >> np.uint64(32)) * _power(3) + whole[part]
     text = np.searchsorted(ends, start, side="right")
-    return text, triggers[owner[start]].view(np.int64), (variant >> np.uint64(32)).astype(np.uint32).view(np.int32), \
-        start - (ends - sizes)[text], n
+    return text, triggers[owner[start]].view(np.int64), variant.view(np.int64), start - (ends - sizes)[text], n
 
 
 def _phrases(docs: DataFrame) -> DataFrame:
