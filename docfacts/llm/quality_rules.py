@@ -1,11 +1,12 @@
 """Quality rules: fixed limits on text statistics, then robust outliers by language and source.
 
 For each language and source the minimum covariance determinant gives the centre
-and spread of the statistics of ordinary documents: starting from all documents,
-each step keeps the share nearest to the last estimate and estimates again. All
-groups take a step together in one aggregation over sums of products, so a large
-group is combined before it is shuffled and no group is gathered. Documents far
-from their group's centre in Mahalanobis distance are rejected.
+and spread of the statistics of ordinary documents: from several robust starts,
+each step estimates from the half nearest to the last estimate, and the result with
+the least determinant counts. Ordinary documents by that measure then give the final
+estimate. All groups take a step together in one aggregation over sums of products,
+so a large group is combined before it is shuffled and no group is gathered.
+Documents far from their group's centre in Mahalanobis distance are rejected.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
@@ -34,12 +35,14 @@ STATISTICS = {
     "sqrt(n_dup_lines / n_words)": 0.06,
     "sqrt(n_repeat_words / n_words)": 0.1,
 }
-KEPT_SHARE = 0.75
 STEPS = 4
-# A normal text is beyond this squared distance once in a million times (chi-square, 5 degrees of freedom).
+# Squared distances (chi-square, 5 degrees of freedom) within which 97.5 % of normal texts lie, and all but one in a
+# million: the first bounds the texts of the final estimate, the second those that are kept.
+ORDINARY_SQUARED_DISTANCE = 12.83
 MAX_SQUARED_DISTANCE = 35.9
-# Variance of a 5-dimensional normal over that of its nearest three quarters.
-CONSISTENCY = 1.61
+# Variance of a normal over that of its nearest half, and of its nearest 97.5 %, in 1 to 5 dimensions.
+HALF = (7.01, 3.26, 2.46, 2.11, 1.91)
+ORDINARY = (1.17, 1.1, 1.08, 1.06, 1.06)
 # Documents that the spread over all groups counts for within each group.
 SHARED_WEIGHT = 50
 
@@ -90,29 +93,74 @@ def with_text_counts(docs: DataFrame) -> DataFrame:
         for column in np.array([text_counts(t) for t in raw_texts(batch)], np.int64).reshape(-1, 5).T])
 
 
-def _estimates(sums: DataFrame, size: int) -> DataFrame:
-    """Centre and inverse covariance of each group from its count, sums and sums of products."""
-    pairs = list(combinations_with_replacement(range(size), 2))
-    least = np.diag(np.square(list(STATISTICS.values())))
-    schema = StructType([StructField("group_key", LongType()), StructField("centre", ArrayType(DoubleType())),
-                         StructField("inverse", ArrayType(DoubleType()))])
+_SIZE = len(STATISTICS)
+_PAIRS = list(combinations_with_replacement(range(_SIZE), 2))
+_ESTIMATES = StructType([
+    StructField("group_key", LongType()), StructField("start", LongType()), StructField("centre", ArrayType(DoubleType())),
+    StructField("inverse", ArrayType(DoubleType())), StructField("log_determinant", DoubleType())])
+
+
+def _values() -> list[Column]:
+    return [F.col("vector")[i] for i in range(_SIZE)]
+
+
+def _estimates(near: DataFrame, consistency: tuple[float, ...]) -> DataFrame:
+    """Centre, inverse covariance and its determinant for each group and start, from the rows ``near`` the last centre."""
+    x = _values()
+    sums = staged(near.groupBy("group_key", "start").agg(
+        F.count("*").alias("n"), *[F.sum(x[i]).alias(f"s{i}") for i in range(_SIZE)],
+        *[F.sum(x[i] * x[j]).alias(f"p{i}{j}") for i, j in _PAIRS]), "robust_sums")
+    shared = sums.groupBy(F.col("start").alias("_start")).agg(*[
+        (F.sum(F.col(f"p{i}{j}") - F.col(f"s{i}") * F.col(f"s{j}") / F.col("n")) / F.sum("n")).alias(f"c{i}{j}")
+        for i, j in _PAIRS])
+    least = np.square(list(STATISTICS.values()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            table = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns[1:]], float).T
-            n, first, second, shared = table[:, :1], table[:, 1:1 + size], table[:, 1 + size:1 + size + len(pairs)], \
-                table[:, 1 + size + len(pairs):]
+            table = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns[2:]], float).T
+            n, first, second, shared = np.split(table, np.cumsum([1, _SIZE, len(_PAIRS)]), axis=1)
             centre = first / n
-            spread = np.zeros((len(n), size, size))
-            for p, (i, j) in enumerate(pairs):
+            spread = np.zeros((len(n), _SIZE, _SIZE))
+            for p, (i, j) in enumerate(_PAIRS):
                 own = second[:, p] - n[:, 0] * centre[:, i] * centre[:, j]
                 spread[:, i, j] = spread[:, j, i] = (own + SHARED_WEIGHT * shared[:, p]) / (n[:, 0] + SHARED_WEIGHT)
-            inverse = np.linalg.inv(CONSISTENCY * spread + least)
+            # Statistics that hardly vary do not count as dimensions of the nearest rows.
+            varied = (np.diagonal(spread, axis1=1, axis2=2) > least / 4).sum(axis=1)
+            spread *= np.array(consistency)[np.maximum(varied, 1) - 1][:, None, None]
+            for i in range(_SIZE):
+                spread[:, i, i] += least[i]
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array(list(centre), pa.list_(pa.float64())),
-                pa.array(list(inverse.reshape(len(n), -1)), pa.list_(pa.float64()))], names=schema.names)
+                batch.column(0), batch.column(1), pa.array(list(centre), pa.list_(pa.float64())),
+                pa.array(list(np.linalg.inv(spread).reshape(len(n), -1)), pa.list_(pa.float64())),
+                pa.array(np.linalg.slogdet(spread)[1])], names=_ESTIMATES.names)
+
+    return sums.join(F.broadcast(shared), sums["start"] == shared["_start"]).drop("_start").mapInArrow(run, _ESTIMATES)
+
+
+def _measured(vectors: DataFrame, estimates: DataFrame) -> DataFrame:
+    """``vectors`` with ``start`` and ``distance``, squared, by each estimate for the row's group."""
+    offset = [x - F.col("centre")[i] for i, x in enumerate(_values())]
+    distance = sum((F.col("inverse")[i * _SIZE + j] * offset[i] * offset[j] * (1 if i == j else 2)
+                    for i, j in _PAIRS), F.lit(0.0))
+    return vectors.join(estimates, "group_key").withColumn("distance", distance).drop(
+        "centre", "inverse", "log_determinant")
+
+
+def _starts(vectors: DataFrame) -> DataFrame:
+    """``vectors`` once for each ``start``, a way to sum up distances from the medians in scaled median deviations."""
+    def medians(rows: DataFrame, values: list[Column], name: str) -> DataFrame:
+        return staged(rows.groupBy("group_key").agg(
+            F.array(*[F.percentile_approx(v, 0.5, 1000) for v in values]).alias(name)), "robust_medians")
 
-    return sums.mapInArrow(run, schema)
+    centred = vectors.join(medians(vectors, _values(), "_middle"), "group_key")
+    offset = [F.abs(x - F.col("_middle")[i]) for i, x in enumerate(_values())]
+    scaled = [offset[i] / F.greatest(1.4826 * F.col("_width")[i], F.lit(least))
+              for i, least in enumerate(STATISTICS.values())]
+    ways = [sum((z * z for z in scaled), F.lit(0.0)), F.greatest(*scaled),
+            sum((F.tanh(z) for z in scaled), F.lit(0.0))]
+    return centred.join(medians(centred, offset, "_width"), "group_key").select(
+        "group_key", "vector", F.posexplode(F.array(*ways)).alias("start", "distance")).withColumn(
+        "start", F.col("start").cast("long"))
 
 
 def robust_distances(vectors: DataFrame, steps: int = STEPS) -> DataFrame:
@@ -122,27 +170,18 @@ def robust_distances(vectors: DataFrame, steps: int = STEPS) -> DataFrame:
     of ``STATISTICS``. The covariance within all groups counts as ``SHARED_WEIGHT``
     more rows of each, so small groups have a usable spread.
     """
-    size = len(STATISTICS)
-    pairs = list(combinations_with_replacement(range(size), 2))
-    x = [F.col("vector")[i] for i in range(size)]
-    near = vectors
-    for step in range(steps + 1):
-        sums = near.groupBy("group_key").agg(
-            F.count("*").alias("n"), *[F.sum(x[i]).alias(f"s{i}") for i in range(size)],
-            *[F.sum(x[i] * x[j]).alias(f"p{i}{j}") for i, j in pairs])
-        sums = staged(sums, "robust_sums")
-        shared = sums.agg(*[(F.sum(F.col(f"p{i}{j}") - F.col(f"s{i}") * F.col(f"s{j}") / F.col("n"))
-                             / F.sum("n")).alias(f"c{i}{j}") for i, j in pairs])
-        estimates = _estimates(sums.crossJoin(F.broadcast(shared)), size)
-        offset = [x[i] - F.col("centre")[i] for i in range(size)]
-        distance = sum((F.col("inverse")[i * size + j] * offset[i] * offset[j] * (1 if i == j else 2)
-                        for i, j in pairs), F.lit(0.0))
-        measured = vectors.join(estimates, "group_key").withColumn("distance", distance).drop("centre", "inverse")
-        if step < steps:
-            limits = measured.groupBy("group_key").agg(
-                F.percentile_approx("distance", KEPT_SHARE, 1000).alias("_limit"))
-            near = measured.join(limits, "group_key").filter(F.col("distance") <= F.col("_limit"))
-    return measured
+    narrow = vectors.select("group_key", "vector")
+    measured = _starts(narrow)
+    for _ in range(steps):
+        limits = staged(measured.groupBy("group_key", "start").agg(
+            F.percentile_approx("distance", 0.5, 1000).alias("_limit")), "robust_limits")
+        estimates = _estimates(measured.join(limits, ["group_key", "start"]).filter("distance <= _limit"), HALF)
+        measured = _measured(narrow, estimates)
+    best = estimates.groupBy("group_key").agg(
+        F.min(F.struct("log_determinant", "start", "centre", "inverse")).alias("best")).select(
+        "group_key", F.lit(0).cast("long").alias("start"), "best.centre", "best.inverse", "best.log_determinant")
+    ordinary = _measured(narrow, best).filter(F.col("distance") <= ORDINARY_SQUARED_DISTANCE)
+    return _measured(vectors, _estimates(ordinary, ORDINARY)).drop("start")
 
 
 def judge_documents(docs: DataFrame) -> DataFrame:

@@ -1,0 +1,25 @@
+import numpy as np
+
+from docfacts.llm.quality_rules import judge_documents
+
+SCHEMA = "doc_id long, text string, lang string, source string"
+
+
+def ordinary_texts(n: int) -> list[list[str]]:
+    """Words made up for the test, in texts of about 200 words."""
+    rng = np.random.default_rng(5)
+    words = ["".join(map(chr, rng.integers(97, 123, size))) for size in rng.integers(2, 10, 5000)]
+    return [[words[i] for i in rng.integers(0, len(words), int(size))] for size in rng.lognormal(5.3, 0.3, n) + 30]
+
+
+def kept(spark, texts: list[list[str]]) -> list[bool]:
+    docs = spark.createDataFrame([(i, " ".join(t), "en", "web") for i, t in enumerate(texts)], SCHEMA)
+    return [row.kept for row in judge_documents(docs).orderBy("doc_id").collect()]
+
+
+def test_copies_of_a_junk_text_do_not_set_the_measure(spark):
+    texts = ordinary_texts(401)
+    junk = [f"{word}$$" for word in texts.pop()]
+    found = kept(spark, texts + [junk] * 200)
+    assert not any(found[400:])
+    assert sum(found[:400]) >= 392
