@@ -26,20 +26,20 @@ from docfacts.session import staged
 WINDOW_WORDS = 8
 SYMBOLS = b"#*$%&|<>"
 
-# The vector's entries, and the least standard deviation that counts for each. Most texts have no repeats and no
-# symbols, so without a least spread one repeated line would be infinitely far away.
+# The vector's entries, and the least standard deviation of each. It counts only where a group's own is smaller: most
+# texts have no repeats and no symbols, so one repeated line would be infinitely far away.
 STATISTICS = {
-    "log10(n_words)": 0.4,
-    "log10(word_chars / n_words)": 0.08,
+    "log10(n_words)": 0.05,
+    "log10(word_chars / n_words)": 0.01,
     "sqrt(n_symbols / word_chars)": 0.06,
     "sqrt(n_dup_lines / n_words)": 0.06,
     "sqrt(n_repeat_words / n_words)": 0.1,
 }
 STEPS = 4
-# Squared distances (chi-square, 5 degrees of freedom) within which 97.5 % of normal texts lie, and all but one in a
-# million: the first bounds the texts of the final estimate, the second those that are kept.
+# Squared distances (chi-square, 5 degrees of freedom) within which 97.5 % and 99.9 % of normal texts lie: the first
+# bounds the texts of the final estimate, the second those that are kept.
 ORDINARY_SQUARED_DISTANCE = 12.83
-MAX_SQUARED_DISTANCE = 35.9
+MAX_SQUARED_DISTANCE = 20.52
 # Variance of a normal over that of its nearest half, and of its nearest 97.5 %, in 1 to 5 dimensions.
 HALF = (7.01, 3.26, 2.46, 2.11, 1.91)
 ORDINARY = (1.17, 1.1, 1.08, 1.06, 1.06)
@@ -128,7 +128,7 @@ def _estimates(near: DataFrame, consistency: tuple[float, ...]) -> DataFrame:
             varied = (np.diagonal(spread, axis1=1, axis2=2) > least / 4).sum(axis=1)
             spread *= np.array(consistency)[np.maximum(varied, 1) - 1][:, None, None]
             for i in range(_SIZE):
-                spread[:, i, i] += least[i]
+                spread[:, i, i] = np.maximum(spread[:, i, i], least[i])
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), batch.column(1), pa.array(list(centre), pa.list_(pa.float64())),
                 pa.array(list(np.linalg.inv(spread).reshape(len(n), -1)), pa.list_(pa.float64())),

@@ -23,3 +23,14 @@ def test_copies_of_a_junk_text_do_not_set_the_measure(spark):
     found = kept(spark, texts + [junk] * 200)
     assert not any(found[400:])
     assert sum(found[:400]) >= 392
+
+
+def test_each_statistic_can_reject_a_text(spark):
+    texts = ordinary_texts(402)
+    usual = [w for t in texts[400:] for w in t][:200]
+    repeated = usual[:26] + usual[:174]
+    symbols = [f"{word}#" if i % 2 else word for i, word in enumerate(usual)]
+    long_words = [a + b for a, b in zip(usual, reversed(usual))]
+    found = kept(spark, texts[:400] + [usual, repeated, symbols, long_words, usual[:20], [*usual[:100], *sum(texts[:60], [])]])
+    assert sum(found[:400]) >= 392
+    assert found[400:] == [True, False, False, False, False, False]
