@@ -20,6 +20,8 @@ from docfacts.llm.quality_classifier import fit_quality, with_quality
 from docfacts.llm.repeats import drop_repeats
 from docfacts.session import staged
 
+IDS_IN_ORDER = 1 << 17  # a few blocks of the mixture
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier does not reject."""
@@ -44,8 +46,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of documents, with their token ids, in sequences of at most 2,048 ids."""
-    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
+    """Pieces of documents, with their token ids, in sequences of at most 2,048 ids that follow the mixture.
+
+    Stored documents come back in any order, so the mixture's is restored first.
+    """
+    return pack_documents(mix_documents(docs), tokenizer_file("word_bpe_49k.json"), ids_in_order=IDS_IN_ORDER)
 
 
 STAGES = [

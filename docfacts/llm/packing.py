@@ -5,8 +5,9 @@ longest first, into the open sequence with the least room that still holds it,
 found by a segment tree over the room left. Sequences that stay short of full
 by more than a few ids are opened again and filled by cutting pieces, and what
 a task has left at its end makes sequences whose lengths are powers of two,
-which need no padding. Each task packs its own part of the documents, so order
-and mixture of the input hold in the output and nothing is shuffled.
+which need no padding. Each task packs its own part of the documents and nothing
+is shuffled; where the order of the input matters, as in a mixture of sources, only
+documents near each other are packed together.
 """
 
 from __future__ import annotations
@@ -100,10 +101,14 @@ def _fill(pieces: list[Piece], sizes: Iterator[int]) -> Iterator[list[Piece]]:
         yield current
 
 
-def pack(pieces: list[Piece], size: int, slack: int) -> tuple[list[list[Piece]], list[Piece]]:
-    """Sequences that lack at most ``slack`` ids, and the pieces of one that is not full yet."""
+def pack(pieces: list[Piece], size: int, slack: int, in_order: bool = False) -> tuple[list[list[Piece]], list[Piece]]:
+    """Sequences that lack at most ``slack`` ids, and the pieces of one that is not full yet.
+
+    With ``in_order`` the first pieces are not among those left, so that none waits again and again.
+    """
     full, short = [], []
-    for group in best_fit_decreasing([len(p[3]) // 4 for p in pieces], size):
+    groups = best_fit_decreasing([len(p[3]) // 4 for p in pieces], size)
+    for group in sorted(groups, key=min) if in_order else groups:
         held = [pieces[i] for i in group]
         (full if sum(len(p[3]) for p in held) // 4 >= size - slack else short).append(held)
     filled = list(_fill([p for held in short for p in held], iter(lambda: size, None)))
@@ -117,14 +122,17 @@ def powers_of_two(n: int) -> list[int]:
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 2048, end_id: int = 1, slack: int = 8,
-                   spaces_in_tokens: bool = False, ids_at_once: int = 4_000_000) -> DataFrame:
+                   spaces_in_tokens: bool = False, ids_at_once: int = 4_000_000,
+                   ids_in_order: int | None = None) -> DataFrame:
     """Pieces of documents with the sequence and offset where each belongs, and their ids.
 
     ``docs`` has ``doc_id`` (long) and ``text``; other columns are ignored. Every
     id of every document, ``end_id`` after each, lies in exactly one piece. A null
     or empty text is its end id alone; rows that repeat a ``doc_id`` are documents
     of their own; an empty table gives no rows. At most ``ids_at_once`` ids wait in
-    a task before they are packed, besides those of one document.
+    a task before they are packed, besides those of one document. With
+    ``ids_in_order`` documents are packed whenever the task has read that many ids,
+    so that sequences follow the order of ``docs`` to within about as many.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -148,7 +156,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 2048, end_i
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(out, types)], names=PIECES.names)
 
         waiting: list[Piece] = []
-        held = 0
+        held = passed = 0
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 ids = encoder.encode(text or "") + end
@@ -159,8 +167,10 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 2048, end_i
                 if total > whole:
                     waiting.append((doc, whole, total, ids[4 * whole:]))
                     held += total - whole
-                if held >= ids_at_once:
-                    sequences, waiting = pack(waiting, size, slack)
+                passed += total
+                if held >= ids_at_once or ids_in_order and passed >= ids_in_order:
+                    passed = 0
+                    sequences, waiting = pack(waiting, size, slack, ids_in_order is not None)
                     held = sum(len(p[3]) for p in waiting) // 4
                     yield rows(sequences)
         sequences, rest = pack(waiting, size, slack)
