@@ -168,20 +168,26 @@ def robust_distances(vectors: DataFrame, steps: int = STEPS) -> DataFrame:
 
     ``vectors`` has ``group_key`` and ``vector``, an array with one number for each
     of ``STATISTICS``. The covariance within all groups counts as ``SHARED_WEIGHT``
-    more rows of each, so small groups have a usable spread.
+    more rows of each, so small groups have a usable spread. A group without any row
+    near its centre, as a few widely spread ones, keeps the estimate of its nearest
+    half. Every row of ``vectors`` is returned.
     """
     narrow = vectors.select("group_key", "vector")
     measured = _starts(narrow)
     for _ in range(steps):
         limits = staged(measured.groupBy("group_key", "start").agg(
             F.percentile_approx("distance", 0.5, 1000).alias("_limit")), "robust_limits")
-        estimates = _estimates(measured.join(limits, ["group_key", "start"]).filter("distance <= _limit"), HALF)
+        # The sums behind a distance may come in another order than they did for the limit.
+        near = F.col("distance") <= F.col("_limit") * (1 + 1e-6) + 1e-9
+        estimates = _estimates(measured.join(limits, ["group_key", "start"]).filter(near), HALF)
         measured = _measured(narrow, estimates)
     best = estimates.groupBy("group_key").agg(
         F.min(F.struct("log_determinant", "start", "centre", "inverse")).alias("best")).select(
         "group_key", F.lit(0).cast("long").alias("start"), "best.centre", "best.inverse", "best.log_determinant")
+    best = staged(best, "robust_best")
     ordinary = _measured(narrow, best).filter(F.col("distance") <= ORDINARY_SQUARED_DISTANCE)
-    return _measured(vectors, _estimates(ordinary, ORDINARY)).drop("start")
+    final = staged(_estimates(ordinary, ORDINARY), "robust_final")
+    return _measured(vectors, final.union(best.join(final, "group_key", "left_anti"))).drop("start")
 
 
 def judge_documents(docs: DataFrame) -> DataFrame:

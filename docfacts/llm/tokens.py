@@ -37,15 +37,14 @@ class TextEncoder:
     """Ids of texts as little-endian unsigned 32-bit integers.
 
     For BPE over bytes. ``spaces_in_tokens``: a token may start with the space
-    before its word; else white space only separates words. Strings of special
-    tokens that occur in a text are ordinary text. At most twice ``max_parts``
-    parts are remembered: when that many are new, those not used since the last
-    time are forgotten.
+    before its word; else white space only separates words. A special token that is
+    written out in a text gets its own id, as the library does by default. At most
+    twice ``max_parts`` parts are remembered: when that many are new, those not used
+    since the last time are forgotten.
     """
 
     def __init__(self, definition: str, spaces_in_tokens: bool, max_parts: int = 500_000):
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
         self._lead = " " if spaces_in_tokens else ""
         normalizer = self._tokenizer.normalizer
         self._lower = normalizer is not None and normalizer.normalize_str("A") == "a"

@@ -1,6 +1,6 @@
 import numpy as np
 
-from docfacts.llm.quality_rules import judge_documents
+from docfacts.llm.quality_rules import judge_documents, robust_distances
 
 SCHEMA = "doc_id long, text string, lang string, source string"
 
@@ -34,3 +34,12 @@ def test_each_statistic_can_reject_a_text(spark):
     found = kept(spark, texts[:400] + [usual, repeated, symbols, long_words, usual[:20], [*usual[:100], *sum(texts[:60], [])]])
     assert sum(found[:400]) >= 392
     assert found[400:] == [True, False, False, False, False, False]
+
+
+def test_small_widely_spread_groups_keep_all_rows(spark):
+    rng = np.random.default_rng(9)
+    rows = [(size, (rng.standard_normal(5) * 50).tolist()) for size in (1, 2, 5, 8, 10) for _ in range(size)]
+    rows += [(400, (rng.standard_normal(5) * 0.2).tolist()) for _ in range(400)]
+    vectors = spark.createDataFrame(rows, "group_key long, vector array<double>")
+    found = robust_distances(vectors).groupBy("group_key").count().collect()
+    assert {r.group_key: r["count"] for r in found} == {1: 1, 2: 2, 5: 5, 8: 8, 10: 10, 400: 400}

@@ -14,7 +14,7 @@ from docfacts.llm.token_files import decode_ids, encode_ids
 from docfacts.llm.tokens import TextEncoder
 
 FILES = [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)]
-PIECES = st.sampled_from([" ", "  ", "\n", "\t", "\x1c", " ", " ", "a", "Hello", "word.", "end.,", ".", "It's", "ño", "é", "12", "!?", "漢字", "<|x|>"])
+PIECES = st.sampled_from([" ", "  ", "\n", "\t", "\x1c", " ", " ", "a", "Hello", "word.", "end.,", ".", "It's", "ño", "é", "12", "!?", "漢字", "<|x|>", "<|endoftext|>"])
 
 
 @pytest.mark.parametrize("name,spaces_in_tokens", FILES)
@@ -22,7 +22,6 @@ def test_ids_equal_those_of_the_whole_text(name, spaces_in_tokens):
     path = tokenizer_file(name)
     assert os.path.exists(path)
     whole = Tokenizer.from_file(path)
-    whole.encode_special_tokens = True
     with open(path, encoding="utf-8") as file:
         encoder = TextEncoder(file.read(), spaces_in_tokens, max_parts=5)
 
