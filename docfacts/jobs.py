@@ -16,7 +16,7 @@ from docfacts.operators.similarity import near_duplicates
 from docfacts.plans import analytics, ingest, knowledge, reports
 from docfacts.plans.store import FilingStore
 from docfacts.session import scratch_dir, staged
-from docfacts.streaming import ingest_stream, monitors
+from docfacts.streaming import ingest_stream, late_ingest, monitors
 from docfacts.sources import documents, requests
 from docfacts.sources.tables import Tables
 
@@ -501,6 +501,14 @@ def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     return ingest_stream.stored_filings(spark, f"{work}/tables")
 
 
+def stream_ingest_late(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest all four tables as streams, in whatever order they arrive; returns the filings table."""
+    work = scratch_dir(spark, "late-ingest")
+    paths = {name: _stream_path(root, name) for name in late_ingest.SOURCES}
+    late_ingest.start_late_ingest(spark, paths, f"{work}/tables", f"{work}/checkpoint").awaitTermination()
+    return late_ingest.LateTables(spark, f"{work}/tables").read("ai_risk_filings").select(*ingest.FILING_COLUMNS)
+
+
 def request_rate_stream(spark: SparkSession, root: str) -> DataFrame:
     """Requests and distinct URLs per hour and channel, kept by a streaming monitor."""
     work = scratch_dir(spark, "request-rates")

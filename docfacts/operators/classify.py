@@ -8,7 +8,7 @@ whose terms occurs in the page as consecutive tokens.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docfacts.functions.frames import latest_rows
@@ -24,6 +24,12 @@ def latest_answers(labels: DataFrame) -> DataFrame:
     return latest_rows(ok, ["file_url"], [F.col("classified_at").desc(), F.col("parse_id").desc()])
 
 
+def lists_class(page_class: str = RISK_CLASS) -> Column:
+    """True if an answer's ``page_classes`` name at least one page of ``page_class``."""
+    return F.exists(F.coalesce("page_classes", F.array()), lambda e: (e["page_class"] == page_class) & F.exists(
+        F.coalesce(e["page_numbers"], F.array().cast("array<int>")), lambda p: p.isNotNull()))
+
+
 def class_pages(labels: DataFrame) -> DataFrame:
     """One row per (file_url, page_class, page_no) of each URL's latest successful answer.
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from docfacts.functions.frames import latest_rows
 from docfacts.functions.text import basename, tokens
-from docfacts.operators.classify import CLASS_PAGES_SQL, RISK_CLASS, class_pages, latest_answers
+from docfacts.operators.classify import CLASS_PAGES_SQL, RISK_CLASS, class_pages, latest_answers, lists_class
 from docfacts.operators.records import RECORD_COLUMNS, REQUIRED_FIELDS, conform_records, flatten_mentions, mentions_json
 from docfacts.sources.documents import latest_fetch_state
 from docfacts.sources.requests import doc_manifest, requested_urls
@@ -37,9 +37,7 @@ def latest_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def _answer_state(labels: DataFrame, page_class: str) -> DataFrame:
-    has_page = F.exists(F.coalesce("page_classes", F.array()), lambda e: (e["page_class"] == page_class) & F.exists(
-        F.coalesce(e["page_numbers"], F.array().cast("array<int>")), lambda p: p.isNotNull()))
-    return latest_answers(labels).select("file_url", F.lit(True).alias("_answered"), has_page.alias("_has_class"))
+    return latest_answers(labels).select("file_url", F.lit(True).alias("_answered"), lists_class(page_class).alias("_has_class"))
 
 
 def url_outcomes(requests: DataFrame, docs: DataFrame, labels: DataFrame, payloads: DataFrame,
@@ -49,21 +47,25 @@ def url_outcomes(requests: DataFrame, docs: DataFrame, labels: DataFrame, payloa
     With ``stored`` (the stored filings table), URLs already stored get
     status ``skipped`` and nothing else is computed for them.
     """
-    urls = requested_urls(requests)
-    fetch = latest_fetch_state(docs)
-    answer = _answer_state(labels, page_class)
-    latest = latest_payloads(payloads)
+    known = requested_urls(requests)
+    if stored is not None:
+        known = known.join(stored.select("file_url").distinct().withColumn("_stored", F.lit(True)), "file_url", "left")
+    known = known.join(latest_fetch_state(docs), "file_url", "left").join(_answer_state(labels, page_class), "file_url", "left")
+    return outcomes_of(known, latest_payloads(payloads))
+
+
+def outcomes_of(known: DataFrame, latest: DataFrame) -> DataFrame:
+    """The outcomes of URLs from what is known of each.
+
+    ``known`` has ``file_url``, the latest fetch (``doc_id``, ``problem``) and answer
+    (``_answered``, ``_has_class``), null where there is none, and may have ``_stored``; ``latest`` has
+    each URL's latest extraction response.
+    """
     entries = latest.select("file_url", (F.coalesce(F.size("results"), F.lit(0)) > 0).alias("_entries"))
     conformed = conform_records(latest, keep_mentions=True).drop("parse_id", "extracted_at")
-
-    joined = urls
-    if stored is not None:
-        joined = joined.join(stored.select("file_url").distinct().withColumn("_stored", F.lit(True)),
-                             "file_url", "left")
-    joined = (joined.join(fetch, "file_url", "left").join(answer, "file_url", "left")
-              .join(entries, "file_url", "left").join(conformed, "file_url", "left"))
+    joined = known.join(entries, "file_url", "left").join(conformed, "file_url", "left")
     failed = F.col("doc_id").isNull() | F.col("problem").isNotNull() | F.col("_answered").isNull()
-    if stored is not None:
+    if "_stored" in known.columns:
         status = F.when(F.col("_stored").isNotNull(), "skipped").when(failed, "failed")
     else:
         status = F.when(failed, "failed")
