@@ -12,10 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docfacts.functions.frames import latest_rows
-from docfacts.functions.text import any_term, collect_bounded, token_string
+from docfacts.operators.terms import TermList, class_terms
 
 RISK_CLASS = "risk_factors"
-MAX_SPEC_ROWS = 10_000
 
 
 def latest_answers(labels: DataFrame) -> DataFrame:
@@ -66,32 +65,11 @@ def page_restrict(pages: DataFrame, pages_by_class: DataFrame, page_class: str =
     return pages.join(wanted, ["file_url", "page_no"], "left_semi")
 
 
-def compile_classes(specs: DataFrame) -> list[tuple[str, list[str]]]:
-    """Class names with their terms as token strings, computed by Spark's own tokenizer.
-
-    Specs are configuration with a checked size bound; they become column
-    expressions evaluated where the pages are, with no join and no shuffle.
-    """
-    keyed = specs.select("class_name", F.transform(F.coalesce("terms", F.array().cast("array<string>")),
-                                                   lambda t: token_string(t)).alias("keys"))
-    rows = collect_bounded(keyed, MAX_SPEC_ROWS, "page_class_specs")
-    return [(r["class_name"], [k for k in r["keys"] if k and k.strip()]) for r in rows]
-
-
-def classify_column(tokstr, classes: list[tuple[str, list[str]]]):
-    """The array of class names whose terms occur in ``tokstr``."""
-    hits = [F.when(any_term(tokstr, keys), F.lit(name)) for name, keys in classes if keys]
-    if not hits:
-        return F.array().cast("array<string>")
-    return F.filter(F.array(*hits), lambda x: x.isNotNull())
-
-
 def page_classify(pages: DataFrame, specs: DataFrame) -> DataFrame:
     """One row per matching (file_url, page_no, page_class); pages matching nothing give no row."""
-    classes = compile_classes(specs)
-    tokenized = pages.select("file_url", "page_no", token_string("page_text").alias("_tok"))
-    return tokenized.select("file_url", "page_no", F.explode(
-        classify_column(F.col("_tok"), classes)).alias("page_class"))
+    terms = TermList(class_terms(specs))
+    return terms.prepare(pages.select("file_url", "page_no", "page_text"), "page_text").select(
+        "file_url", "page_no", F.explode(terms.values("class")).alias("page_class"))
 
 
 def classify_agreement(pages: DataFrame, specs: DataFrame, labels: DataFrame, page_class: str = RISK_CLASS) -> DataFrame:

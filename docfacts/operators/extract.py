@@ -12,15 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docfacts.functions.text import (CANONICAL_CATEGORIES, any_term, collect_bounded, first_matching_value,
-                                     token_string, trim_unicode_ws)
-from docfacts.operators.classify import RISK_CLASS, compile_classes
+from docfacts.functions.text import CANONICAL_CATEGORIES, token_string, trim_unicode_ws
+from docfacts.operators.classify import RISK_CLASS
 from docfacts.operators.records import MENTION_FIELDS, MENTION_TYPE, mentions_json
+from docfacts.operators.terms import TermList, class_terms, lexicon_terms
 
 # A sentence: a maximal run of characters other than terminators and line
 # breaks, with the one '.', '!' or '?' that ends it when present.
 SENTENCE_PATTERN = r"[^.!?\n\r\f]+[.!?]?"
-MAX_LEXICON_ROWS = 100_000
 
 
 def sentences(pages: DataFrame) -> DataFrame:
@@ -31,28 +30,14 @@ def sentences(pages: DataFrame) -> DataFrame:
         "file_url", "page_no", (F.col("_pos") + 1).cast("int").alias("sentence_no"), "sentence")
 
 
-def compile_lexicon(lexicon: DataFrame) -> dict[str, list[tuple[str, str]]]:
-    """Per kind, (token string, value) pairs in match order: smallest priority, then smallest value."""
-    rows = collect_bounded(lexicon.select(token_string("term").alias("key"), "kind", "value", "priority"),
-                           MAX_LEXICON_ROWS, "risk_lexicon")
-    by_kind: dict[str, list[tuple[int, str, str]]] = {}
-    for r in rows:
-        by_kind.setdefault(r["kind"], []).append((r["priority"], r["value"], r["key"]))
-    return {kind: [(key, value) for _, value, key in sorted(items)] for kind, items in by_kind.items()}
-
-
 def extract_mentions(pages: DataFrame, specs: DataFrame, lexicon: DataFrame, page_class: str = RISK_CLASS) -> DataFrame:
     """Risk statements on the given pages, with category, severity and a 'p. N' citation."""
-    classes = dict(compile_classes(specs))
-    terms = classes.get(page_class, [])
-    lex = compile_lexicon(lexicon)
-    s = sentences(pages).withColumn("_tok", token_string("sentence"))
-    tok = F.col("_tok")
-    return s.filter(any_term(tok, terms)).select(
+    terms = TermList(class_terms(specs.filter(F.col("class_name") == page_class)).union(lexicon_terms(lexicon)))
+    return terms.prepare(sentences(pages), "sentence").filter(terms.has("class", page_class)).select(
         "file_url", "page_no", "sentence_no",
-        first_matching_value(tok, lex.get("category", [])).alias("risk_category"),
+        terms.first("category").alias("risk_category"),
         F.col("sentence").alias("risk_description"),
-        first_matching_value(tok, lex.get("severity", [])).alias("severity_indicator"),
+        terms.first("severity").alias("severity_indicator"),
         F.concat(F.lit("p. "), F.col("page_no").cast("string")).alias("citation"))
 
 

@@ -176,9 +176,8 @@ def rule_outcomes(requests: DataFrame, docs: DataFrame, specs: DataFrame, lexico
     field was not found) or ``written``. Current texts are stored once, so
     document bytes are read once for all that is derived from them.
     """
-    from docfacts.functions.text import any_term, token_string
-    from docfacts.operators.classify import compile_classes
     from docfacts.operators.extract import extract_filing
+    from docfacts.operators.terms import TermList, class_terms
     from docfacts.session import staged
     from docfacts.sources.documents import current_fetches, scan_partitions, split_pages
 
@@ -186,8 +185,9 @@ def rule_outcomes(requests: DataFrame, docs: DataFrame, specs: DataFrame, lexico
     current = staged(current_fetches(docs.join(urls, "file_url", "left_semi")), "current_texts")
     fetch = current.select("file_url", "doc_id", "problem").dropDuplicates(["file_url"])
     texts = current.filter(F.col("problem").isNull()).select("file_url", "text")
-    keys = dict(compile_classes(specs)).get(page_class, [])
-    pages = split_pages(texts, scan_partitions(docs)).withColumn("selected", any_term(token_string("page_text"), keys))
+    terms = TermList(class_terms(specs.filter(F.col("class_name") == page_class)))
+    pages = terms.prepare(split_pages(texts, scan_partitions(docs)), "page_text").select(
+        "file_url", "page_no", "page_text", terms.has("class", page_class).alias("selected"))
     records = extract_filing(pages, specs, lexicon)
     incomplete = F.exists(F.array(*[F.col(name).isNull() for name in REQUIRED_FIELDS]), lambda missing: missing)
     status = (F.when(F.col("doc_id").isNull() | F.col("problem").isNotNull(), "failed")
