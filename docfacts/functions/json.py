@@ -12,6 +12,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _SCALAR_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\(.*\)|BOOLEAN)$"
+# A number outside strings, after whatever comes before it.
+_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 _INTEGER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT)$"
 
 
@@ -63,13 +65,13 @@ def text_of(obj: Column, text: Column, name: str, objects_as_json: bool = False)
     """A member of an object: a string as is, a number or boolean as its JSON text; null otherwise.
 
     ``text`` is the object's own JSON text, read again for numbers only: a
-    VARIANT does not tell 2025.0 from 2025. Spark's JSON functions write a
-    fraction in its shortest form, so 1.50 gives 1.5. With
+    VARIANT does not tell 2025.0 from 2025. There numbers are first put into
+    quotes, as Spark's JSON functions would write 1.50 as 1.5. With
     ``objects_as_json`` nested objects and arrays give their JSON text too.
     """
     v = field(obj, name)
     t = vtype(v)
-    written = F.from_json(text, f"`{name}` string")[name]
+    written = F.from_json(F.regexp_replace(text, _NEXT_NUMBER, r'$1"$2"'), f"`{name}` string")[name]
     expr = F.when(t == "STRING", F.try_variant_get(v, "$", "string")).when(
         t.rlike(_SCALAR_TYPES), F.coalesce(written, F.to_json(v)))
     if objects_as_json:

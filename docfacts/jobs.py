@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from docfacts.operators import backends, classify, extract, learned, quality, records
 from docfacts.operators.similarity import near_duplicates
-from docfacts.plans import analytics, ingest, knowledge, reports
+from docfacts.plans import analytics, cube, ingest, knowledge, reports
 from docfacts.plans.store import FilingStore
 from docfacts.session import scratch_dir, staged
 from docfacts.streaming import ingest_stream, late_ingest, monitors
@@ -28,8 +28,10 @@ def _t(spark: SparkSession, root: str) -> Tables:
 # Requests and documents
 
 def doc_manifest(spark: SparkSession, root: str) -> DataFrame:
-    """Usable ingestion requests with trimmed URLs."""
-    return requests.doc_manifest(_t(spark, root).filing_requests)
+    """Usable ingestion requests with trimmed URLs; the numbers of dropped ones are stored by reason."""
+    rows = _t(spark, root).filing_requests
+    requests.manifest_drops(rows).write.parquet(scratch_dir(spark, "rejects/requests"))
+    return requests.doc_manifest(rows)
 
 
 def manifest_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -274,9 +276,12 @@ def report_by_name(spark: SparkSession, root: str, choice: str | int = "risk-dis
     return reports.report_by_name(t.risk_filings, t.risk_mentions, choice)
 
 
-def report_json(spark: SparkSession, root: str, choice: str | int = "risk-distribution") -> DataFrame:
-    """A report's rows as numbered JSON records."""
-    return reports.report_json(report_by_name(spark, root, choice))
+def report_json(spark: SparkSession, root: str, choice: str | int = "risk-distribution",
+                location: str | None = None) -> DataFrame:
+    """A report's rows as numbered JSON records, also written to ``location`` as JSON lines."""
+    report = report_by_name(spark, root, choice)
+    reports.write_report_json(report, location or scratch_dir(spark, "reports"))
+    return reports.report_json(report)
 
 
 DEFAULT_ADHOC_SQL = """
@@ -292,8 +297,31 @@ def adhoc_sql(spark: SparkSession, root: str, query: str = DEFAULT_ADHOC_SQL) ->
     return reports.adhoc_sql(spark, t.risk_filings, t.risk_mentions, query)
 
 
+DOCUMENT_SQL = "SELECT doc_id, page_no, chars, error FROM document_pages(TABLE(filing_docs))"
+
+
+def sql_documents(spark: SparkSession, root: str, query: str = DOCUMENT_SQL, process=backends.page_lengths,
+                  fields: str = "page_no int, chars int") -> DataFrame:
+    """A SQL text that calls the user's document code as ``document_pages``."""
+    t = _t(spark, root)
+    return reports.adhoc_sql(spark, t.risk_filings, t.risk_mentions, query, tables={"filing_docs": t.filing_docs},
+                             functions={"document_pages": backends.document_function(process, fields)})
+
+
 # Analyses of the stored tables
 
+def filing_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Fiscal periods for which a company's filing is missing between stored ones."""
+    return analytics.filing_gaps(_t(spark, root).risk_filings)
+
+
+def risk_cube(spark: SparkSession, root: str, location: str | None = None, run: str = "all") -> DataFrame:
+    """Mentions and distinct companies at every level of year, quarter and category, with one more run added."""
+    stored = cube.RiskCube(spark, location or scratch_dir(spark, "risk-cube"))
+    stored.add(_t(spark, root).risk_mentions, run)
+    return stored.read()
+
+
 def risk_category_trend(spark: SparkSession, root: str) -> DataFrame:
     """Mentions and companies per fiscal period and canonical category."""
     return analytics.risk_category_trend(_t(spark, root).risk_mentions)
@@ -462,6 +490,11 @@ def kb_crawl_reach(spark: SparkSession, root: str, page_type: str = "actors", ma
     return knowledge.kb_crawl_reach(_t(spark, root).kb_pages, page_type, max_depth)
 
 
+def kb_crawl_frontier(spark: SparkSession, root: str) -> DataFrame:
+    """Pages to fetch next: link targets that are not stored, by rank."""
+    return knowledge.kb_crawl_frontier(_t(spark, root).kb_pages)
+
+
 def kb_search(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Exact top-k chunks for every stored question."""
     t = _t(spark, root)

@@ -10,11 +10,12 @@ document never fails the job.
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -65,3 +66,36 @@ class TextStatsBackend:
         if not text:
             raise ValueError("empty content")
         return {"pages": text.count("\f") + 1, "lines": len(text.splitlines()), "words": len(text.split())}
+
+
+def document_function(process: Callable[[dict], Iterable[dict]], fields: str, key: str = "doc_id"):
+    """A table function for SQL that calls ``process`` for each row of a table of documents.
+
+    ``process`` gets a row and returns any number of rows with the columns that
+    ``fields`` declares. Each comes with the document's ``key`` (long) and a null ``error``. Where
+    ``process`` fails, the document gives one row with the error and nothing else. In SQL it is called with
+    the table: ``SELECT * FROM name(TABLE(documents))``.
+    """
+    names = T.StructType.fromDDL(fields).names
+
+    class DocumentRows:
+        def eval(self, row):
+            document = row.asDict()
+            try:
+                found = [tuple(r.get(n) for n in names) for r in process(document)]
+            except Exception as error:  # a failing document is reported, not fatal
+                yield (document[key], *[None] * len(names), f"{type(error).__name__}: {error}")
+                return
+            for values in found:
+                yield (document[key], *values, None)
+
+    return F.udtf(DocumentRows, returnType=f"{key} long, {fields}, error string")
+
+
+def page_lengths(document: dict) -> Iterator[dict]:
+    """The characters on each page of a document; fails where its content cannot be decoded."""
+    content = document["content"]
+    if not content:
+        raise ValueError("no content")
+    for number, page in enumerate(bytes(content).decode("utf-8").split("\f"), 1):
+        yield {"page_no": number, "chars": len(page)}

@@ -86,3 +86,26 @@ def reach_within(seeds: DataFrame, edges: DataFrame, max_depth: int) -> DataFram
         reached = reached.unionByName(nxt.withColumn("depth", F.lit(depth)))
         frontier = nxt
     return reached
+
+
+def link_ranks(nodes: DataFrame, edges: DataFrame, follow: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
+    """``node`` and ``rank``: how often a reader is there who follows links, and now and then starts anywhere.
+
+    A node passes ``follow`` of its rank on, in equal parts to its outgoing ``edges``
+    (``src``, ``dst``); the rest, and all of a node without edges, goes to all ``nodes`` alike.
+    As that part is the same everywhere, ranks are in proportion to the sum over all walks
+    that end at a node. Walks grow by one link a round, until what a round adds is
+    below ``tolerance`` of any node's sum. Each round is written out, so a lost executor costs one round.
+    """
+    shares = staged(edges.join(edges.groupBy("src").agg((F.lit(follow) / F.count("*")).alias("share")), "src"), "link_shares")
+    walks = nodes.select("node", F.lit(1.0).alias("weight"))
+    total = walks
+    largest = 1.0
+    while largest >= tolerance:
+        walks = staged(walks.join(shares, F.col("node") == F.col("src")).groupBy(F.col("dst").alias("node")).agg(
+            F.sum(F.col("weight") * F.col("share")).alias("weight")), "link_walks")
+        total = total.union(walks)
+        largest = walks.agg(F.max("weight")).first()[0] or 0.0
+    sums = staged(total.groupBy("node").agg(F.sum("weight").alias("weight")), "link_sums")
+    everything = sums.agg(F.sum("weight").alias("_all"))
+    return sums.join(F.broadcast(everything)).select("node", (F.col("weight") / F.col("_all")).alias("rank"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from docfacts.functions.periods import PERIODS, fiscal_period, fiscal_year
 from docfacts.functions.text import (CANONICAL_CATEGORIES, canonical_category, squeeze_ws, ticker_key,
                                      trim_unicode_ws)
 
@@ -67,6 +68,23 @@ def emerging_risks_yoy(mentions: DataFrame) -> DataFrame:
             .select("ticker", "risk_category", "fiscal_year", "mentions"))
 
 
+def filing_gaps(filings: DataFrame) -> DataFrame:
+    """Fiscal periods without a stored filing, between a company's first and last stored period.
+
+    Periods are numbered through all years, four to a year, so a company has a
+    bounded number of them and its gaps are the numbers it lacks.
+    """
+    ticker = ticker_key("ticker")
+    number = fiscal_year().cast("int") * 4 + F.array_position(F.array(*map(F.lit, PERIODS)), fiscal_period()).cast("int") - 1
+    stored = filings.select(F.when(ticker != "", ticker).alias("ticker"), number.alias("_n")).dropna().groupBy("ticker").agg(
+        F.collect_set("_n").alias("_has"))
+    gaps = stored.select("ticker", F.explode(F.array_except(
+        F.sequence(F.array_min("_has"), F.array_max("_has")), "_has")).alias("_n"))
+    period = F.get(F.array(*map(F.lit, PERIODS)), F.col("_n") % 4)
+    return gaps.select("ticker", F.lpad(F.floor(F.col("_n") / 4).cast("string"), 4, "0").alias("fiscal_year"),
+                       F.when(period != "annual", period).alias("fiscal_quarter"))
+
+
 def category_cooccurrence(mentions: DataFrame) -> DataFrame:
     """Filings (file URLs) in which two different canonical categories occur together.
 
@@ -305,3 +323,23 @@ nn AS (SELECT DISTINCT a.n AS a, b.n AS b FROM edges a JOIN edges b ON a.t = b.t
 reach(a, b) AS (SELECT n, n FROM names UNION SELECT reach.a, nn.b FROM reach JOIN nn ON nn.a = reach.b)
 SELECT a AS company_name, min(b) AS cluster FROM reach GROUP BY a
 """
+
+FILING_GAPS_SQL = r"""
+WITH texts AS (
+  SELECT upper(regexp_replace(ticker, '^\s+|\s+$', '', 'g')) AS ticker,
+         regexp_replace(regexp_replace(fiscal_year, '^\s+|\s+$', '', 'g'), '^(fy|FY|Fy|fY)\s*', '') AS year,
+         lower(regexp_replace(coalesce(fiscal_quarter, 'q4'), '^\s+|\s+$', '', 'g')) AS quarter
+  FROM risk_filings),
+stored AS (
+  SELECT DISTINCT ticker, CAST(year AS INT) * 4 + CASE
+           WHEN quarter IN ('q1', 'first quarter') THEN 0 WHEN quarter IN ('q2', 'second quarter') THEN 1
+           WHEN quarter IN ('q3', 'third quarter') THEN 2 ELSE 3 END AS n
+  FROM texts
+  WHERE ticker <> '' AND regexp_full_match(year, '[0-9]{4}')
+    AND quarter IN ('q1', 'q2', 'q3', 'q4', 'first quarter', 'second quarter', 'third quarter', 'fourth quarter')),
+calendar AS (
+  SELECT ticker, unnest(range(min(n), max(n) + 1)) AS n FROM stored GROUP BY ticker)
+SELECT ticker, lpad(CAST(n // 4 AS VARCHAR), 4, '0') AS fiscal_year,
+       CASE n % 4 WHEN 0 THEN 'Q1' WHEN 1 THEN 'Q2' WHEN 2 THEN 'Q3' END AS fiscal_quarter
+FROM calendar ANTI JOIN stored USING (ticker, n)
+"""
