@@ -123,7 +123,7 @@ def powers_of_two(n: int) -> list[int]:
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 2048, end_id: int = 1, slack: int = 8,
                    spaces_in_tokens: bool = False, ids_at_once: int = 4_000_000,
-                   ids_in_order: int | None = None) -> DataFrame:
+                   ids_in_order: int | None = None, max_parts: int = 500_000) -> DataFrame:
     """Pieces of documents with the sequence and offset where each belongs, and their ids.
 
     ``docs`` has ``doc_id`` (long) and ``text``; other columns are ignored. Every
@@ -132,14 +132,15 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 2048, end_i
     of their own; an empty table gives no rows. At most ``ids_at_once`` ids wait in
     a task before they are packed, besides those of one document. With
     ``ids_in_order`` documents are packed whenever the task has read that many ids,
-    so that sequences follow the order of ``docs`` to within about as many.
+    so that sequences follow the order of ``docs`` to within about as many. Python workers
+    remember the ids of up to twice ``max_parts`` words, also while they run other jobs.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
     end = end_id.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_encoder(definition.value, spaces_in_tokens)
+        encoder = worker_encoder(definition.value, spaces_in_tokens, max_parts)
         next_id = TaskContext.get().partitionId() << 40
 
         def rows(sequences: list[list[Piece]]) -> pa.RecordBatch:

@@ -105,12 +105,12 @@ class TextEncoder:
         return b"".join([*head, *map(recent.__getitem__, parts)])
 
 
-_encoders: dict[tuple[int, bool], TextEncoder] = {}
+_encoders: dict[tuple[int, bool, int], TextEncoder] = {}
 
 
-def worker_encoder(definition: str, spaces_in_tokens: bool) -> TextEncoder:
-    """This Python worker's encoder, kept from task to task."""
-    key = (hash(definition), spaces_in_tokens)
+def worker_encoder(definition: str, spaces_in_tokens: bool, max_parts: int = 500_000) -> TextEncoder:
+    """This Python worker's encoder, kept from task to task with what it remembers (some 250 bytes a part)."""
+    key = (hash(definition), spaces_in_tokens, max_parts)
     if key not in _encoders:
-        _encoders[key] = TextEncoder(definition, spaces_in_tokens)
+        _encoders[key] = TextEncoder(definition, spaces_in_tokens, max_parts)
     return _encoders[key]
