@@ -21,6 +21,7 @@ from docfacts.llm.repeats import drop_repeats
 from docfacts.session import staged
 
 IDS_IN_ORDER = 1 << 17  # a few blocks of the mixture
+REMEMBERED_WORDS = 100_000  # fewer than packing alone would keep, as the same workers run the other stages
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +51,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Stored documents come back in any order, so the mixture's is restored first.
     """
-    return pack_documents(mix_documents(docs), tokenizer_file("word_bpe_49k.json"), ids_in_order=IDS_IN_ORDER)
+    return pack_documents(mix_documents(docs), tokenizer_file("word_bpe_49k.json"), ids_in_order=IDS_IN_ORDER,
+                          max_parts=REMEMBERED_WORDS)
 
 
 STAGES = [
