@@ -28,7 +28,7 @@ def test_damaged_marker_is_an_error_not_an_empty_store(spark, sf001, tmp_path):
     marker.write_text("{damaged")  # corrupted on purpose
     with pytest.raises(Exception):
         store.ensure_tables()
-    assert next((tmp_path / "store" / "snapshots" / "0" / "ai_risk_filings").glob("run_id=*/part-*"))
+    assert next((tmp_path / "store" / "data" / "ai_risk_filings" / "0").glob("run_id=*/part-*"))
 
 
 def test_streams_read_tables_kept_as_folders(spark, sf001, tmp_path):
