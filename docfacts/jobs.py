@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docfacts.operators import backends, classify, extract, learned, quality, records
+from docfacts.operators import backends, classify, extract, learned, quality, records, tagger
 from docfacts.operators.similarity import near_duplicates
 from docfacts.plans import analytics, cube, ingest, knowledge, reports
 from docfacts.plans.store import FilingStore
@@ -580,6 +580,24 @@ def risk_category_learned(spark: SparkSession, root: str, model_path: str | None
     return pred
 
 
+def extract_filing_learned(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Identity fields of every document, read from its text by a model that the service's records taught.
+
+    The model is stored at ``model_path``, and next to it how often each field is right for companies
+    that it never saw, by the model and by the built-in rules.
+    """
+    t = _t(spark, root)
+    model_path = model_path or scratch_dir(spark, "models/filing-fields")
+    fronts = staged(tagger.front_matter(documents.current_texts(t.filing_docs)), "front_matter")
+    taught = staged(records.conform_records(ingest.latest_payloads(t.extract_payloads)).filter("valid").select(
+        "file_url", *tagger.FIELDS), "taught_records")
+    found = staged(tagger.read_fields(fronts, tagger.learn_fields(fronts, taught, model_path)), "learned_fields")
+    accuracy = tagger.field_accuracy(found, taught).withColumn("by", F.lit("model")).union(
+        tagger.field_accuracy(extract_filing(spark, root), taught).withColumn("by", F.lit("rules")))
+    accuracy.write.mode("overwrite").parquet(f"{model_path}_accuracy")
+    return found
+
+
 def map_documents(spark: SparkSession, root: str) -> DataFrame:
     """The default document backend applied to every fetched document, with per-row errors."""
     docs = _t(spark, root).filing_docs.select("doc_id", "file_url", "content")
