@@ -34,6 +34,8 @@ _WORDS = re.compile(r"[^\W\d_]+")
 
 def _words(text: str) -> list[str]:
     found = _WORDS.findall(text.lower())
+    if not any(c.isalpha() for word in found for c in word):  # signs such as ½ are no letters
+        return []
     if max(map(len, found), default=0) > _WORD_LETTERS:  # long runs are scored whole, in parts
         found = [w[i:i + _WORD_LETTERS] for w in found for i in range(0, len(w), _WORD_LETTERS)]
     return found
