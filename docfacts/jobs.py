@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from docfacts.operators import backends, classify, extract, learned, quality, records, tagger
 from docfacts.operators.similarity import near_duplicates
-from docfacts.plans import analytics, cube, ingest, knowledge, reports
+from docfacts.plans import analytics, cube, ingest, knowledge, people, reports
 from docfacts.plans.store import FilingStore
 from docfacts.session import scratch_dir, staged
 from docfacts.streaming import ingest_stream, late_ingest, monitors
@@ -495,6 +495,17 @@ def kb_crawl_frontier(spark: SparkSession, root: str) -> DataFrame:
     return knowledge.kb_crawl_frontier(_t(spark, root).kb_pages)
 
 
+def kb_entity_links(spark: SparkSession, root: str) -> DataFrame:
+    """People who are named in the text of another page, linked there or not."""
+    return people.kb_entity_links(_t(spark, root).kb_pages)
+
+
+def kb_answer(spark: SparkSession, root: str) -> DataFrame:
+    """The person each stored question means, with stored facts and the passage that fits best."""
+    t = _t(spark, root)
+    return people.kb_answer(t.kb_pages, t.kb_questions)
+
+
 def kb_search(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Exact top-k chunks for every stored question."""
     t = _t(spark, root)
