@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from docfacts.operators import backends, classify, extract, learned, quality, records, tagger
 from docfacts.operators.similarity import near_duplicates
-from docfacts.plans import analytics, cube, ingest, knowledge, people, reports
+from docfacts.plans import analytics, cube, ingest, knowledge, people, publish, reports, themes
 from docfacts.plans.store import FilingStore
 from docfacts.session import scratch_dir, staged
 from docfacts.streaming import ingest_stream, late_ingest, monitors
@@ -322,6 +322,11 @@ def risk_cube(spark: SparkSession, root: str, location: str | None = None, run:
     return stored.read()
 
 
+def risk_themes(spark: SparkSession, root: str, k: int = 20, location: str | None = None) -> DataFrame:
+    """Themes of the risk descriptions, beyond the fixed categories."""
+    return themes.find_themes(spark, _t(spark, root).risk_mentions, location or scratch_dir(spark, "risk-themes"), k)
+
+
 def risk_category_trend(spark: SparkSession, root: str) -> DataFrame:
     """Mentions and companies per fiscal period and canonical category."""
     return analytics.risk_category_trend(_t(spark, root).risk_mentions)
@@ -407,6 +412,12 @@ def filings_dedup(spark: SparkSession, root: str, location: str | None = None) -
     return store.filings().select(*quality.FILINGS_TABLE_COLUMNS)
 
 
+def publish_mentions(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """One clean, typed table of all mentions, published in place of the earlier one."""
+    t = _t(spark, root)
+    return publish.publish_mentions(spark, t.risk_filings, t.risk_mentions, location or scratch_dir(spark, "published"))
+
+
 def filings_validate(spark: SparkSession, root: str) -> DataFrame:
     """Stored filing rows with schema violations; the whole rows go to a quarantine table."""
     return quality.quarantine_invalid(_t(spark, root).risk_filings, scratch_dir(spark, "quarantine")).select(

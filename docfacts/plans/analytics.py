@@ -222,7 +222,7 @@ def company_alias_clusters(filings: DataFrame, mentions: DataFrame) -> DataFrame
 
 # DuckDB statements of what the analyses return, over views named after the stored tables.
 
-_CANONICAL_SQL = """CASE lower(trim(risk_category))
+CANONICAL_SQL = """CASE lower(trim(risk_category))
   WHEN 'operational' THEN 'Operational' WHEN 'regulatory' THEN 'Regulatory'
   WHEN 'competitive' THEN 'Competitive' WHEN 'ethical' THEN 'Ethical'
   WHEN 'security' THEN 'Security' WHEN 'liability' THEN 'Liability' END"""
@@ -230,19 +230,19 @@ _CANONICAL_SQL = """CASE lower(trim(risk_category))
 RISK_CATEGORY_TREND_SQL = f"""
 SELECT fiscal_year, fiscal_quarter, cat AS risk_category, COUNT(*) AS mentions,
        COUNT(DISTINCT upper(trim(ticker))) AS companies
-FROM (SELECT *, {_CANONICAL_SQL} AS cat FROM risk_mentions) t
+FROM (SELECT *, {CANONICAL_SQL} AS cat FROM risk_mentions) t
 WHERE cat IS NOT NULL GROUP BY fiscal_year, fiscal_quarter, cat
 """
 
 COMPANY_RISK_SHARE_SQL = f"""
 WITH c AS (
-  SELECT upper(trim(ticker)) AS ticker, {_CANONICAL_SQL} AS risk_category, COUNT(*) AS mentions
-  FROM risk_mentions WHERE ticker IS NOT NULL AND {_CANONICAL_SQL} IS NOT NULL GROUP BY 1, 2)
+  SELECT upper(trim(ticker)) AS ticker, {CANONICAL_SQL} AS risk_category, COUNT(*) AS mentions
+  FROM risk_mentions WHERE ticker IS NOT NULL AND {CANONICAL_SQL} IS NOT NULL GROUP BY 1, 2)
 SELECT ticker, risk_category, mentions, mentions / SUM(mentions) OVER (PARTITION BY ticker) AS share FROM c
 """
 
 SEVERITY_BY_CATEGORY_SQL = f"""
-SELECT {_CANONICAL_SQL} AS risk_category,
+SELECT {CANONICAL_SQL} AS risk_category,
        CASE WHEN trim(lower(severity_indicator)) = '' THEN NULL ELSE trim(lower(severity_indicator)) END AS severity,
        COUNT(*) AS mentions
 FROM risk_mentions GROUP BY 1, 2
@@ -250,8 +250,8 @@ FROM risk_mentions GROUP BY 1, 2
 
 EMERGING_RISKS_YOY_SQL = f"""
 WITH k AS (
-  SELECT upper(trim(ticker)) AS ticker, {_CANONICAL_SQL} AS risk_category, fiscal_year FROM risk_mentions
-  WHERE ticker IS NOT NULL AND regexp_full_match(fiscal_year, '[0-9]{{4}}') AND {_CANONICAL_SQL} IS NOT NULL),
+  SELECT upper(trim(ticker)) AS ticker, {CANONICAL_SQL} AS risk_category, fiscal_year FROM risk_mentions
+  WHERE ticker IS NOT NULL AND regexp_full_match(fiscal_year, '[0-9]{{4}}') AND {CANONICAL_SQL} IS NOT NULL),
 c AS (SELECT ticker, risk_category, fiscal_year, COUNT(*) AS mentions FROM k GROUP BY 1, 2, 3)
 SELECT ticker, risk_category, fiscal_year, mentions FROM c
 WHERE NOT EXISTS (SELECT 1 FROM c p WHERE p.ticker = c.ticker AND p.risk_category = c.risk_category
@@ -260,20 +260,20 @@ WHERE NOT EXISTS (SELECT 1 FROM c p WHERE p.ticker = c.ticker AND p.risk_categor
 """
 
 CATEGORY_COOCCURRENCE_SQL = f"""
-WITH s AS (SELECT DISTINCT file_url, {_CANONICAL_SQL} AS cat FROM risk_mentions WHERE {_CANONICAL_SQL} IS NOT NULL)
+WITH s AS (SELECT DISTINCT file_url, {CANONICAL_SQL} AS cat FROM risk_mentions WHERE {CANONICAL_SQL} IS NOT NULL)
 SELECT a.cat AS category_a, b.cat AS category_b, COUNT(*) AS filings
 FROM s a JOIN s b ON a.file_url = b.file_url AND a.cat < b.cat GROUP BY 1, 2
 """
 
 CATEGORY_FIRST_SEEN_SQL = f"""
 WITH k AS (
-  SELECT upper(trim(ticker)) AS ticker, {_CANONICAL_SQL} AS risk_category, fiscal_year,
+  SELECT upper(trim(ticker)) AS ticker, {CANONICAL_SQL} AS risk_category, fiscal_year,
          CASE WHEN fiscal_quarter IS NULL THEN NULL ELSE upper(trim(fiscal_quarter)) END AS q,
          CASE WHEN fiscal_quarter IS NULL THEN 5 WHEN upper(trim(fiscal_quarter)) = 'Q1' THEN 1
               WHEN upper(trim(fiscal_quarter)) = 'Q2' THEN 2 WHEN upper(trim(fiscal_quarter)) = 'Q3' THEN 3
               WHEN upper(trim(fiscal_quarter)) = 'Q4' THEN 4 END AS r
   FROM risk_mentions
-  WHERE ticker IS NOT NULL AND regexp_full_match(fiscal_year, '[0-9]{{4}}') AND {_CANONICAL_SQL} IS NOT NULL)
+  WHERE ticker IS NOT NULL AND regexp_full_match(fiscal_year, '[0-9]{{4}}') AND {CANONICAL_SQL} IS NOT NULL)
 SELECT ticker, risk_category, fiscal_year AS first_year, q AS first_quarter FROM (
   SELECT *, row_number() OVER (PARTITION BY ticker, risk_category ORDER BY fiscal_year, r) AS rn
   FROM k WHERE r IS NOT NULL) t WHERE rn = 1
@@ -296,7 +296,7 @@ FROM t GROUP BY 1, 2
 """
 
 CATEGORY_VARIANTS_SQL = f"""
-SELECT risk_category, {_CANONICAL_SQL} AS canonical, COUNT(*) AS mentions FROM risk_mentions
+SELECT risk_category, {CANONICAL_SQL} AS canonical, COUNT(*) AS mentions FROM risk_mentions
 WHERE risk_category IS NOT NULL
   AND risk_category NOT IN ('Operational', 'Regulatory', 'Competitive', 'Ethical', 'Security', 'Liability')
 GROUP BY risk_category
