@@ -1,12 +1,11 @@
 """Near-duplicate documents by SimHash, found through an inverted index of fingerprint bytes.
 
 A fingerprint has eight bytes. Two that differ in d bits or fewer share at least
-8 - d of them, each in its place, so the index holds every fingerprint under
-each choice of 8 - d byte positions with their values, and only fingerprints
-that meet there are compared: first their shared bytes are counted, then their
-bits. Indexing single bytes would give posting lists of 1/256 of the corpus;
-these lists stay short at any size. Equal fingerprints are one entry, so a large
-group of copies costs no pairs at all.
+8 - d of them, each in its place. Posting lists of single bytes would hold 1/256 of
+the corpus each, so the index joins positions to keys of four bytes or more, chosen so
+that such a pair shares at least one key whole. For pairs that meet, all shared bytes are
+counted; those with 8 - d or more are kept, and their bits are compared. Equal
+fingerprints are one entry, so a large group of copies costs no pairs at all.
 """
 
 from __future__ import annotations
@@ -25,6 +24,7 @@ from docfacts.operators.graph import connected_components
 from docfacts.session import staged
 
 _HASHES_AT_ONCE = 1 << 16
+_KEY_BYTES = 4  # keeps posting lists short for billions of fingerprints
 
 
 def simhash(text: bytes, shingle_words: int) -> int:
@@ -49,6 +49,20 @@ def with_simhash(docs: DataFrame, shingle_words: int) -> DataFrame:
         pa.array([simhash(t, shingle_words) for t in raw_texts(batch)], pa.int64())])
 
 
+def _index_keys(max_distance: int) -> list[list[int]]:
+    """Sets of byte positions; two fingerprints within ``max_distance`` bits agree on all of at least one set.
+
+    Positions are dealt to n groups, of which at most ``max_distance`` can differ;
+    each choice of the others is a set. The fewest groups that give long enough keys win.
+    """
+    for n in range(max_distance + 1, 9):
+        groups = [list(range(i, 8, n)) for i in range(n)]
+        keys = [sum(chosen, []) for chosen in combinations(groups, n - max_distance)]
+        if min(map(len, keys)) >= _KEY_BYTES:
+            break
+    return keys
+
+
 def _byte(column: str, position: int) -> F.Column:
     return F.shiftrightunsigned(column, 8 * position).bitwiseAND(255)
 
@@ -58,9 +72,8 @@ def linked_fingerprints(fingerprints: DataFrame, max_distance: int) -> DataFrame
 
     ``fingerprints`` holds each value once; ``max_distance`` is 0 to 7.
     """
-    shared = 8 - max_distance
     keys = []
-    for i, positions in enumerate(combinations(range(8), shared)):
+    for i, positions in enumerate(_index_keys(max_distance)):
         mask = sum(0xFF << 8 * p for p in positions)
         mask -= (mask >> 63) << 64
         keys.append(F.struct(F.lit(i).alias("at"), F.col("simhash").bitwiseAND(F.lit(mask)).alias("bytes")))
@@ -69,7 +82,7 @@ def linked_fingerprints(fingerprints: DataFrame, max_distance: int) -> DataFrame
     right = index.withColumnRenamed("simhash", "dst")
     same_bytes = sum(((_byte("src", p) == _byte("dst", p)).cast("int") for p in range(8)), F.lit(0))
     return (left.join(right, ["at", "bytes"])
-            .filter((F.col("src") > F.col("dst")) & (same_bytes >= shared)
+            .filter((F.col("src") > F.col("dst")) & (same_bytes >= 8 - max_distance)
                     & (F.bit_count(F.col("src").bitwiseXOR(F.col("dst"))) <= max_distance))
             .select("src", "dst").distinct())
 

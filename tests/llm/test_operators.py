@@ -1,10 +1,12 @@
 """Every operator on small made-up tables: odd rows, empty tables and comparison with plain versions."""
 
 import hashlib
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from docfacts.llm import (exact_search, fingerprints, language, mixing, packing, quality_classifier, quality_rules,
@@ -79,7 +81,8 @@ def test_one_near_duplicate_stays(docs):
     assert fingerprints.drop_near_duplicates(docs.limit(0)).count() == 0
 
 
-def test_linked_fingerprints_are_all_pairs_within_the_distance(spark):
+@pytest.mark.parametrize("distance", [0, 1, 2, 3, 6])
+def test_linked_fingerprints_are_all_pairs_within_the_distance(spark, distance):
     random = np.random.default_rng(3)
     values = {0, -1}
     for base in random.integers(-2**63, 2**63, 20).tolist():
@@ -88,8 +91,8 @@ def test_linked_fingerprints_are_all_pairs_within_the_distance(spark):
             for bit in random.integers(0, 64, random.integers(0, 4)).tolist():
                 flipped ^= (1 << bit) if bit < 63 else -(1 << 63)
             values.add(flipped)
-    expected = {(a, b) for a in values for b in values if a > b and ((a ^ b) & (2**64 - 1)).bit_count() <= 2}
-    found = fingerprints.linked_fingerprints(spark.createDataFrame([(v,) for v in values], "simhash long"), 2)
+    expected = {(a, b) for a in values for b in values if a > b and ((a ^ b) & (2**64 - 1)).bit_count() <= distance}
+    found = fingerprints.linked_fingerprints(spark.createDataFrame([(v,) for v in values], "simhash long"), distance)
     assert {tuple(r) for r in found.collect()} == expected
 
 
@@ -143,3 +146,19 @@ def test_repeated_window_words():
     words = b"a b c d e f g h x a b c d e f g h".split()
     assert quality_rules.repeated_window_words(words) == 16
     assert quality_rules.repeated_window_words(words[:9]) == 0
+
+
+def test_fingerprints_against_a_plain_count(spark):
+    # Made-up texts, odd ones included.
+    texts = ["One two  three\tfour", "ONE TWO three four", "É é x", "one", "a b", "", " \n", None, "x " * 500 + "y"]
+    expected = []
+    for text in texts:
+        words = [w for w in re.split(rb"[\x20\x09-\x0d]+", (text or "").encode().lower()) if w]
+        shingles = [b" ".join(words[i:i + 3]) for i in range(max(len(words) - 2, min(len(words), 1)))]
+        hashes = [xxhash.xxh64_intdigest(s, seed=42) for s in shingles]
+        expected.append(sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: r for r in fingerprints.near_duplicate_groups(docs).collect()}
+    assert [rows[i].simhash % 2**64 for i in range(len(texts))] == expected
+    linked = {(a, b) for a in rows for b in rows if (expected[a] ^ expected[b]).bit_count() <= 2}
+    assert all(rows[a].group == rows[b].group for a, b in linked) and rows[0].group != rows[2].group
