@@ -523,10 +523,10 @@ def kb_search(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     return knowledge.kb_search(t.kb_pages, t.kb_questions, k)
 
 
-def kb_search_approx(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    """Approximate top-k chunks for every stored question."""
+def kb_search_approx(spark: SparkSession, root: str, k: int = 5, location: str | None = None) -> DataFrame:
+    """Approximate top-k chunks for every stored question; the index stays in ``location`` for later questions."""
     t = _t(spark, root)
-    return knowledge.kb_search_approx(t.kb_pages, t.kb_questions, k)
+    return knowledge.kb_search_approx(t.kb_pages, t.kb_questions, k, location=location)
 
 
 def kb_build(spark: SparkSession, root: str, page_type: str = "actors", location: str | None = None) -> DataFrame:
