@@ -37,8 +37,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be set to shared storage. Only a local-mode session
-    without the setting gets a fresh temporary folder, which is then recorded
-    in the session so later calls agree.
+    without the setting gets a fresh temporary folder, which its context keeps,
+    so later calls agree.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -48,10 +48,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write state")
-    root = tempfile.mkdtemp(prefix="docfacts-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="docfacts-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
