@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from docfacts.functions.text import canonical_category
 from docfacts.operators.classify import RISK_CLASS, class_pages
+from docfacts.session import staged
 
 TOKEN_PATTERN = r"\p{L}+"
 log = logging.getLogger("docfacts.learned")
@@ -37,7 +38,7 @@ def holdout_flag(key: Column, fraction: float = 0.2, seed: int = 17) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), key), F.lit(10_000)) < int(fraction * 10_000)
 
 
-def _text_features(input_col: str, num_features: int = 1 << 14, bigrams: bool = True) -> list:
+def _term_counts(input_col: str, num_features: int = 1 << 14, bigrams: bool = True) -> list:
     stages = [RegexTokenizer(inputCol=input_col, outputCol="_tok", pattern=TOKEN_PATTERN, gaps=False,
                              toLowercase=True),
               HashingTF(inputCol="_tok", outputCol="_tf1", numFeatures=num_features)]
@@ -46,8 +47,11 @@ def _text_features(input_col: str, num_features: int = 1 << 14, bigrams: bool =
         stages += [NGram(n=2, inputCol="_tok", outputCol="_bi"),
                    HashingTF(inputCol="_bi", outputCol="_tf2", numFeatures=num_features)]
         features.append("_tf2")
-    stages += [VectorAssembler(inputCols=features, outputCol="_tf"), IDF(inputCol="_tf", outputCol="features")]
-    return stages
+    return [*stages, VectorAssembler(inputCols=features, outputCol="_tf")]
+
+
+def _text_features(input_col: str) -> list:
+    return [*_term_counts(input_col), IDF(inputCol="_tf", outputCol="features")]
 
 
 @dataclass
@@ -71,12 +75,16 @@ def binary_metrics(pred: DataFrame, label: str = "label", predicted: str = "is_r
 
 
 def labeled_pages(pages: DataFrame, labels: DataFrame, page_class: str = RISK_CLASS) -> DataFrame:
-    """Pages of URLs with a successful classification, labelled true when listed under ``page_class``."""
+    """Every page with ``label``: whether it is listed under ``page_class``, null for URLs without a successful classification.
+
+    Labels are one row per URL, so pages are shuffled at most once.
+    """
     answered = labels.filter(F.col("error").isNull()).select("file_url").distinct()
-    positive = class_pages(labels).filter(F.col("page_class") == page_class).select(
-        "file_url", "page_no", F.lit(True).alias("_pos"))
-    return (pages.join(answered, "file_url", "left_semi").join(positive, ["file_url", "page_no"], "left")
-            .withColumn("label", F.col("_pos").isNotNull()).drop("_pos"))
+    positive = class_pages(labels).filter(F.col("page_class") == page_class).groupBy("file_url").agg(
+        F.collect_set("page_no").alias("_listed"))
+    by_url = answered.join(positive, "file_url", "left").select(
+        "file_url", F.coalesce("_listed", F.array().cast("array<int>")).alias("_listed"))
+    return pages.join(by_url, "file_url", "left").withColumn("label", F.array_contains("_listed", F.col("page_no"))).drop("_listed")
 
 
 def _classifier(kind: str, max_iter: int):
@@ -86,16 +94,15 @@ def _classifier(kind: str, max_iter: int):
 
 
 def train_page_classifier(training: DataFrame, kind: str = "naive_bayes", max_iter: int = 50) -> PipelineModel:
-    """Fit text features and a classifier: one-pass Naive Bayes by default, or logistic regression."""
-    pipeline = Pipeline(stages=[*_text_features("page_text"), _classifier(kind, max_iter)])
+    """Fit term weights and a classifier to term counts: one-pass Naive Bayes by default, or logistic regression."""
+    pipeline = Pipeline(stages=[IDF(inputCol="_tf", outputCol="features"), _classifier(kind, max_iter)])
     return pipeline.fit(training.withColumn("_y", F.col("label").cast("double")))
 
 
 def score_pages(model: PipelineModel, pages: DataFrame) -> DataFrame:
-    """file_url, page_no, score (probability of the class) and is_risk (score >= 0.5)."""
-    scored = model.transform(pages.select("file_url", "page_no", "page_text"))
+    """``pages`` with score (probability of the class) and is_risk (score >= 0.5)."""
     score = vector_to_array("probability")[1]
-    return scored.select("file_url", "page_no", score.alias("score"), (score >= 0.5).alias("is_risk"))
+    return model.transform(pages).select(*pages.columns, score.alias("score"), (score >= 0.5).alias("is_risk"))
 
 
 def page_classify_learned(pages: DataFrame, labels: DataFrame, model_path: str | None = None,
@@ -103,16 +110,18 @@ def page_classify_learned(pages: DataFrame, labels: DataFrame, model_path: str |
     """Train on the service's labels with URLs held out, report held-out metrics, and score every page.
 
     The model that scores the pages is the one the metrics describe: it never
-    saw the held-out URLs.
+    saw the held-out URLs. Reading terms from text is nearly all of the work, so
+    each page's term counts are stored once, and training, metrics and scores
+    start from them. The stored model holds every step from text to score.
     """
-    data = labeled_pages(pages, labels).withColumn("_hold", holdout_flag(F.col("file_url"), holdout)).cache()
-    model = train_page_classifier(data.filter(~F.col("_hold")))
-    metrics = binary_metrics(score_pages(model, data.filter("_hold")).join(
-        data.select("file_url", "page_no", "label"), ["file_url", "page_no"]))
+    counting = PipelineModel(stages=_term_counts("page_text"))
+    counted = staged(counting.transform(labeled_pages(pages, labels)).select("file_url", "page_no", "label", "_tf"), "page_terms")
+    held = holdout_flag(F.col("file_url"), holdout)
+    model = train_page_classifier(counted.filter(F.col("label").isNotNull() & ~held))
+    metrics = binary_metrics(score_pages(model, counted.filter(F.col("label").isNotNull() & held)))
     if model_path:
-        model.write().overwrite().save(model_path)
-    data.unpersist()
-    return score_pages(model, pages), metrics
+        PipelineModel(stages=[*counting.stages, *model.stages]).write().overwrite().save(model_path)
+    return score_pages(model, counted).select("file_url", "page_no", "score", "is_risk"), metrics
 
 
 def category_training_rows(mentions: DataFrame) -> DataFrame:

@@ -22,6 +22,28 @@ def test_page_classifier_holds_out_urls_and_reaches_f1(spark, sf001, tmp_path):
     assert PipelineModel.load(str(tmp_path / "model")) is not None
 
 
+def test_page_texts_are_read_once_for_training_metrics_and_scores(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def text(url, page_no):
+        reads.add(1)
+        return f"risk factors loss {url}" if page_no == 2 else f"revenue table {url}"
+
+    pages = spark.range(120).select(F.concat(F.lit("u"), (F.col("id") / 3).cast("int")).alias("file_url"),
+                                    (F.col("id") % 3 + 1).cast("int").alias("page_no"))
+    pages = pages.withColumn("page_text", text.asNondeterministic()("file_url", "page_no"))
+    labels = spark.range(30).select(
+        F.col("id").cast("string").alias("parse_id"), F.concat(F.lit("u"), "id").alias("file_url"),
+        F.expr("array(named_struct('page_class', 'risk_factors', 'page_numbers', array(2)))").alias("page_classes"),
+        F.lit(None).cast("string").alias("error"), F.current_timestamp().alias("classified_at"))
+    scores, metrics = learned.page_classify_learned(pages, labels)
+    rows = scores.collect()
+    assert len(rows) == 120 and all(r.is_risk == (r.page_no == 2) for r in rows)
+    assert metrics.f1 == 1 and 0 < metrics.held_out < 90
+    assert reads.value == 120
+
+
 def test_category_classifier_accuracy(spark, sf001, tmp_path):
     mentions = Tables(spark, sf001).risk_mentions
     pred, accuracy = learned.risk_category_learned(mentions, str(tmp_path / "cat"))
